@@ -92,3 +92,15 @@ FACT_ROWS_BY_YEAR_SQL = f"""
 SELECT CAST(year(data_acidente) AS INTEGER) AS ano, count(*) AS row_count, CAST(sum(mortos) AS BIGINT) AS mortos
 FROM ({FACT_ACIDENTES_SQL}) GROUP BY 1
 """
+
+STREAM_UPSERT_LATEST_OCCURRENCE_SQL = f"""
+SELECT id_acidente, id, mortos, classificacao_acidente, arquivo, publicado_em, versions
+FROM ({LATEST_OCCURRENCE_VERSION_SQL})
+"""
+
+STREAM_DAILY_COUNTS_BY_STATE_SQL = f"""
+SELECT {UF} AS uf, {SD('data_inversa')} AS day, count(*) AS accidents, CAST(sum({LI('mortos')}) AS BIGINT) AS mortos
+FROM {CURRENT_OCCURRENCES_SQL}
+WHERE {SD('data_inversa')} IS NOT NULL
+GROUP BY 1, 2
+"""
