@@ -183,3 +183,27 @@ LEFT JOIN clima ON fact.id_clima = clima.id_clima
 LEFT JOIN cal ON fact.id_calendario = cal.id_calendario
 GROUP BY 1, 2, 3
 """
+
+FACT_DEATHS_BY_REPRESENTATIVE_SEX_SQL = f"""
+WITH env AS ({DIM_ENVOLVIDOS_SQL}), fact AS ({FACT_ACIDENTES_SQL})
+SELECT env.sexo, count(*) AS accidents, CAST(coalesce(sum(fact.mortos), 0) AS BIGINT) AS mortos
+FROM fact LEFT JOIN env ON fact.id_envolvido = env.id_envolvido
+GROUP BY 1
+"""
+
+PREVIEW_FIRST_ROWS_SQL = f"""
+SELECT id_acidente, id_localizacao, id_veiculo, id_clima, id_envolvido, id_calendario, data_acidente, mortos
+FROM ({FACT_ACIDENTES_SQL}) ORDER BY id_acidente LIMIT 5
+"""
+
+STATE_YEAR_SEX_SQL = f"""
+WITH {_DIMS_FOR_STAR}, env AS ({DIM_ENVOLVIDOS_SQL})
+SELECT loc.uf, cal.ano, env.sexo, count(*) AS accidents,
+       CAST(coalesce(sum(fact.mortos), 0) AS BIGINT) AS mortos,
+       CAST(coalesce(sum(fact.feridos_graves), 0) AS BIGINT) AS feridos_graves
+FROM fact
+LEFT JOIN loc ON fact.id_localizacao = loc.id_localizacao
+LEFT JOIN cal ON fact.id_calendario = cal.id_calendario
+LEFT JOIN env ON fact.id_envolvido = env.id_envolvido
+GROUP BY 1, 2, 3
+"""

@@ -14,21 +14,25 @@ def write_parquet(
     df: DataFrame,
     path: str,
     *,
-    compression: str = "gzip",
+    compression: str | None = None,
     partition_by: list[str] | None = None,
 ) -> None:
     """Replace the folder at ``path`` with ``df`` as Parquet.
 
-    With ``partition_by`` the table is written one folder per value and
-    all earlier partitions are replaced.
+    ``compression`` names the codec (``gzip`` for the smallest files);
+    by default the session's Parquet codec is used.  With ``partition_by``
+    the table is written one folder per value and all earlier partitions
+    are replaced.
     """
-    writer = df.write.mode("overwrite").option("compression", compression)
+    writer = df.write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, path: str, *, compression: str = "gzip", partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, *, compression: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back.
 
     The read-back frame has a short lineage, so later steps and retries
@@ -45,7 +49,7 @@ def publish_table(
     *,
     schema: str | None = None,
     table_format: str = "parquet",
-    compression: str = "gzip",
+    compression: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
     """Create or replace catalog table ``name`` at ``path``, rows and schema both.
@@ -58,12 +62,9 @@ def publish_table(
     qualified = f"{schema}.{name}" if schema else name
     if schema:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    writer = (
-        df.write.mode("overwrite")
-        .format(table_format)
-        .option("path", path)
-        .option("compression", compression)
-    )
+    writer = df.write.mode("overwrite").format(table_format).option("path", path)
+    if compression:
+        writer = writer.option("compression", compression)
     if table_format == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
