@@ -24,12 +24,12 @@ WEEKDAY_NAMES_PT = [
 
 def month_name(d: Column) -> Column:
     """Portuguese month name; NULL date gives NULL."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES_PT]), F.month(d))
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES_PT]), F.month(d)))
 
 
 def weekday_name(d: Column) -> Column:
     """Lower-case Portuguese weekday name; NULL date gives NULL."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES_PT]), F.dayofweek(d))
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES_PT]), F.dayofweek(d)))
 
 
 def week_of_month(d: Column) -> Column:
