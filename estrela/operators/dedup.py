@@ -44,3 +44,16 @@ def top_rank_rows(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Col
     rank_col = "__top_rank"
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
+
+
+def rows_at_key_max(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Keep every row whose ``column`` equals the largest value of its key (all rows when it is NULL throughout).
+
+    The per-key maximum is a partial + final aggregate (one small row per
+    key and map task), joined back with a left semi join; a key holding a
+    large share of the rows is split across tasks by adaptive skew-join
+    handling instead of landing in one window partition.
+    """
+    best = df.groupBy(*keys).agg(F.max(column).alias("__key_max"))
+    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[column].eqNullSafe(best["__key_max"])]
+    return df.join(best, cond, "left_semi")

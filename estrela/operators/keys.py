@@ -23,8 +23,9 @@ from estrela.session import checkpoint
 _POSITION_BITS = 33
 
 # Dimensions up to this many rows are broadcast to a lookup; larger ones
-# are joined by shuffle.  The count is taken from the materialized table.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# are joined by shuffle.  The count is taken from the materialized table;
+# at a few hundred bytes per row this keeps a broadcast under ~100 MB.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:

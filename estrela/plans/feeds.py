@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.functions import lenient_int, locale_decimal, strict_date, trimmed_upper
-from estrela.operators.dedup import first_per_key, top_rank_rows
+from estrela.operators.dedup import first_per_key, rows_at_key_max
 from estrela.sources.tables import read_table
 
 OCCURRENCES = "acidentes_ocorrencias"
@@ -109,7 +109,7 @@ def current_occurrences(occurrences: DataFrame) -> DataFrame:
 
 def latest_details(details: DataFrame) -> DataFrame:
     """Detail rows of each accident's latest publication (lenient-int ids, NULL ids dropped)."""
-    return top_rank_rows(with_accident_id(details), ["id_acidente"], [F.col("publicado_em").desc_nulls_last()])
+    return rows_at_key_max(with_accident_id(details), ["id_acidente"], "publicado_em")
 
 
 def current_with_dates(occurrences: DataFrame) -> DataFrame:
@@ -120,17 +120,3 @@ def current_with_dates(occurrences: DataFrame) -> DataFrame:
         .where(F.col("data_acidente").isNotNull())
     )
 
-
-def persons(details: DataFrame) -> DataFrame:
-    """One row per person of each accident's latest publication.
-
-    A person is a distinct (id, pesid) with pesid other than ``'NA'``; its
-    text attributes are the smallest seen on its rows.  Carries
-    ``id_acidente``, ``pesid``, ``id_veiculo`` (smallest raw text),
-    ``estado_fisico``, ``tipo_envolvido``, ``sexo``, ``idade`` text, ``uf``
-    text, ``fase_dia``, ``tipo_veiculo``.
-    """
-    rows = latest_details(details).where(F.col("pesid").isNotNull() & (F.col("pesid") != "NA"))
-    return rows.groupBy("id_acidente", "pesid").agg(
-        *[F.min(c).alias(c) for c in ("estado_fisico", "tipo_envolvido", "sexo", "idade", "uf", "fase_dia", "id_veiculo")]
-    )
