@@ -94,3 +94,38 @@ def preview_first_rows(spark: SparkSession, source_dir: str, root: str | None =
         .limit(n)
         .select("id_acidente", "id_localizacao", "id_veiculo", "id_clima", "id_envolvido", "id_calendario", "data_acidente", "mortos")
     )
+
+
+def deaths_by_vehicle_kind_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Accidents, deaths and serious injuries per kind of each fact's representative vehicle.
+
+    Set beside the per-vehicle counts of the details feed, it shows how far
+    the one-vehicle-per-fact star schema shifts totals between kinds.
+    """
+    tables = build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    return star_aggregate(tables[FACT], star_dimensions(tables), by=["tipo_veiculo"], measures=["mortos", "feridos_graves"])
+
+
+def accidents_by_week_of_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Accidents and deaths per month and week of the month (weeks turn on Saturday), through the calendar."""
+    details = read_details(spark, source_dir)
+    fact = write_fact(spark, read_occurrences(spark, source_dir), details, root)
+    tables = {FACT: fact, "dim_calendario": spark.read.parquet(silver_path(spark, "dim_calendario", root))}
+    return star_aggregate(fact, star_dimensions(tables), by=["mes", "semana_do_mes"], measures=["mortos"])
+
+
+# Foreign keys of the fact, in declaration order.
+FACT_KEYS = ["id_localizacao", "id_veiculo", "id_clima", "id_envolvido", "id_calendario"]
+
+
+def fact_key_coverage(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per accident year, fact rows and the share of them carrying each dimension key.
+
+    A warehouse-health view: falling coverage points at accidents without
+    details, missing attributes or unparsable ids in a year's extracts.
+    """
+    fact = write_fact(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    return fact.groupBy(F.year("data_acidente").alias("ano")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[(F.count(k) / F.count(F.lit(1))).alias(f"{k}_share") for k in FACT_KEYS],
+    )

@@ -207,3 +207,28 @@ LEFT JOIN cal ON fact.id_calendario = cal.id_calendario
 LEFT JOIN env ON fact.id_envolvido = env.id_envolvido
 GROUP BY 1, 2, 3
 """
+
+DEATHS_BY_VEHICLE_KIND_STAR_SQL = f"""
+WITH veh AS ({DIM_VEICULOS_SQL}), fact AS ({FACT_ACIDENTES_SQL})
+SELECT veh.tipo_veiculo, count(*) AS accidents, CAST(coalesce(sum(fact.mortos), 0) AS BIGINT) AS mortos,
+       CAST(coalesce(sum(fact.feridos_graves), 0) AS BIGINT) AS feridos_graves
+FROM fact LEFT JOIN veh ON fact.id_veiculo = veh.id_veiculo
+GROUP BY 1
+"""
+
+ACCIDENTS_BY_WEEK_OF_MONTH_SQL = f"""
+WITH cal AS ({DIM_CALENDARIO_SQL}), fact AS ({FACT_ACIDENTES_SQL})
+SELECT cal.mes, cal.semana_do_mes, count(*) AS accidents, CAST(coalesce(sum(fact.mortos), 0) AS BIGINT) AS mortos
+FROM fact LEFT JOIN cal ON fact.id_calendario = cal.id_calendario
+GROUP BY 1, 2
+"""
+
+FACT_KEY_COVERAGE_SQL = f"""
+SELECT CAST(year(data_acidente) AS INTEGER) AS ano, count(*) AS rows,
+       count(id_localizacao) / count(*) AS id_localizacao_share,
+       count(id_veiculo) / count(*) AS id_veiculo_share,
+       count(id_clima) / count(*) AS id_clima_share,
+       count(id_envolvido) / count(*) AS id_envolvido_share,
+       count(id_calendario) / count(*) AS id_calendario_share
+FROM ({FACT_ACIDENTES_SQL}) GROUP BY 1
+"""
