@@ -115,8 +115,8 @@ def vehicle_age_at_accident(spark: SparkSession, source_dir: str, max_age: int =
         .distinct()
         .withColumn("fatal", F.lit(True))
     )
-    built = lenient_int("ano_fabricacao_veiculo")
-    age = F.year("data_acidente") - built
+    built = lenient_int("ano_fabricacao_veiculo").cast("bigint")
+    age = F.year("data_acidente").cast("bigint") - built
     band = F.when((built >= 1900) & age.between(0, max_age), (F.floor(age / 5) * 5).cast("int"))
     aged = vehicles.join(fatal, ["id_acidente", "id_veiculo"], "left").select(
         "tipo_veiculo", band.alias("age_band"), F.coalesce("fatal", F.lit(False)).alias("fatal")

@@ -50,7 +50,7 @@ FROM p WHERE tipo_envolvido = 'Pedestre' GROUP BY 1, 2
 VEHICLE_AGE_AT_ACCIDENT_SQL = f"""
 WITH {_BASE},
 f AS (SELECT DISTINCT id_acidente, id_veiculo FROM o WHERE estado_fisico = 'Óbito'),
-a AS (SELECT v.tipo_veiculo, {LI('v.ano_fab')} AS built, year(v.data_acidente) - {LI('v.ano_fab')} AS age,
+a AS (SELECT v.tipo_veiculo, {LI('v.ano_fab')} AS built, CAST(year(v.data_acidente) AS BIGINT) - {LI('v.ano_fab')} AS age,
              f.id_veiculo IS NOT NULL AS fatal
       FROM v LEFT JOIN f ON v.id_acidente = f.id_acidente AND v.id_veiculo = f.id_veiculo)
 SELECT tipo_veiculo,
