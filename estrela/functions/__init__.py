@@ -16,7 +16,10 @@ from estrela.functions.parsing import (
     lenient_int,
     locale_decimal,
     normalize_column_name,
+    parse_date,
     strict_date,
+    strict_int,
+    time_text,
     trimmed,
     trimmed_upper,
     utc_date,
@@ -34,7 +37,10 @@ __all__ = [
     "locale_decimal",
     "month_name",
     "normalize_column_name",
+    "parse_date",
     "strict_date",
+    "strict_int",
+    "time_text",
     "trimmed",
     "trimmed_upper",
     "utc_date",

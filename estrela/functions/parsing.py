@@ -99,3 +99,24 @@ def utc_date(ts: ColumnLike) -> Column:
 def normalize_column_name(name: str) -> str:
     """Header name as stored: lower case, every space turned into ``_``."""
     return name.lower().replace(" ", "_")
+
+
+def strict_int(c: ColumnLike) -> Column:
+    """Text to int that fails the job on malformed text (under ANSI mode), for counts that must be clean."""
+    return _col(c).cast("string").cast("int")
+
+
+def parse_date(c: ColumnLike, fmt: str = "yyyy-MM-dd", *, lenient: bool = True) -> Column:
+    """Text to date with ``fmt``; malformed text is NULL when ``lenient``, else fails the job (ANSI mode)."""
+    text = _col(c).cast("string")
+    return F.try_to_date(text, fmt) if lenient else F.to_date(text, fmt)
+
+
+def time_text(c: ColumnLike, *, from_timestamp: bool = False) -> Column:
+    """Time of day as text: text passes through unchanged; a timestamp column is rendered ``HH:mm:ss``.
+
+    Keeps a type-inferred time (which carries the load date) from leaking
+    the date into the stored text.
+    """
+    col = _col(c)
+    return F.date_format(col, "HH:mm:ss") if from_timestamp else col.cast("string")

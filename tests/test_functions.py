@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from estrela.functions import (
@@ -75,3 +77,22 @@ def test_trimmed_upper_and_utc_date(spark):
     assert _one_column(spark, [" mg", "SP", "  ", None], trimmed_upper) == ["MG", "SP", None, None]
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 23, 30),)], "t timestamp")
     assert df.select(utc_date(F.col("t"))).first()[0] == dt.date(2024, 3, 5)
+
+
+def test_strict_int_fails_on_malformed_text(spark):
+    from estrela.functions import strict_int
+
+    assert _one_column(spark, ["7", None], strict_int) == [7, None]
+    with pytest.raises(Exception):
+        _one_column(spark, ["NA"], strict_int)
+
+
+def test_parse_date_modes_and_time_text(spark):
+    from estrela.functions import parse_date, time_text
+
+    assert _one_column(spark, ["2024-01-05", "31/01/2024"], parse_date) == [dt.date(2024, 1, 5), None]
+    with pytest.raises(Exception):
+        _one_column(spark, ["31/01/2024"], lambda c: parse_date(c, lenient=False))
+    assert _one_column(spark, ["12:30:00"], time_text) == ["12:30:00"]
+    df = spark.createDataFrame([(dt.datetime(2027, 1, 9, 12, 30),)], "t timestamp")
+    assert df.select(time_text(F.col("t"), from_timestamp=True)).first()[0] == "12:30:00"
