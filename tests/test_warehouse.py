@@ -166,3 +166,27 @@ def test_fact_plan_runs_no_python(mini):
     dims = LookupDimensions(dim_localizacao(details), dim_clima(details), dim_calendario(details))
     plan = fact_acidentes(occurrences, details, dims)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_fact_totals_equal_current_occurrences(spark):
+    from conftest import data_dir
+    from estrela.functions import lenient_int
+    from estrela.plans.feeds import current_occurrences, read_occurrences
+    from estrela.plans.warehouse import build_fact_acidentes
+
+    folder = data_dir("sf0.001")
+    fact = build_fact_acidentes(spark, folder)
+    cur = current_occurrences(read_occurrences(spark, folder))
+    want = cur.agg(F.count(F.lit(1)), F.sum(lenient_int("mortos")), F.sum(lenient_int("feridos"))).first()
+    got = fact.agg(F.count(F.lit(1)), F.sum("mortos"), F.sum("feridos")).first()
+    assert tuple(got) == tuple(want)
+
+
+def test_second_run_changes_nothing(spark):
+    from conftest import data_dir, rows_of
+    from estrela.plans.warehouse import build_all
+
+    folder = data_dir("odd")
+    first = {name: rows_of(df) for name, df in build_all(spark, folder).items()}
+    second = {name: rows_of(df) for name, df in build_all(spark, folder).items()}
+    assert first == second
