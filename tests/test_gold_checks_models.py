@@ -145,3 +145,18 @@ def test_hotspots_cover_every_located_accident(spark):
     points = models.accident_coordinates(read_details(spark, folder)).count()
     assert clusters.agg(F.sum("accidents")).first()[0] == points
     assert clusters.count() == 8
+
+
+def test_incremental_refresh_matches_full_build_up_to_key_numbers(spark):
+    from estrela.plans.history import incremental_fact_refresh
+    from estrela.plans.warehouse import build_fact_acidentes
+
+    folder = data_dir("odd")
+    inc = {r["id_acidente"]: r for r in incremental_fact_refresh(spark, folder).collect()}
+    full = {r["id_acidente"]: r for r in build_fact_acidentes(spark, folder).collect()}
+    assert set(inc) == set(full)
+    natural = ["id_veiculo", "id_envolvido", "data_acidente", "hora_acidente", "classificacao_acidente", "mortos", "feridos"]
+    surrogate = ["id_localizacao", "id_clima", "id_calendario"]
+    for i, row in full.items():
+        assert all(inc[i][c] == row[c] for c in natural), i
+        assert all((inc[i][c] is None) == (row[c] is None) for c in surrogate), i
