@@ -50,10 +50,13 @@ def rows_at_key_max(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     """Keep every row whose ``column`` equals the largest value of its key (all rows when it is NULL throughout).
 
     The per-key maximum is a partial + final aggregate (one small row per
-    key and map task), joined back with a left semi join; a key holding a
-    large share of the rows is split across tasks by adaptive skew-join
-    handling instead of landing in one window partition.
+    key and map task), joined back with a left semi join on the keys alone
+    -- the aggregate is already partitioned by them -- while the value test
+    stays a join condition.  A key holding a large share of the rows is
+    split across tasks by adaptive skew-join handling instead of landing in
+    one window partition.  Rows with a NULL key are dropped.
     """
     best = df.groupBy(*keys).agg(F.max(column).alias("__key_max"))
-    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[column].eqNullSafe(best["__key_max"])]
+    at_max = (df[column] == best["__key_max"]) | (df[column].isNull() & best["__key_max"].isNull())
+    cond = [df[k] == best[k] for k in keys] + [at_max]
     return df.join(best, cond, "left_semi")
