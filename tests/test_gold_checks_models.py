@@ -160,3 +160,28 @@ def test_incremental_refresh_matches_full_build_up_to_key_numbers(spark):
     for i, row in full.items():
         assert all(inc[i][c] == row[c] for c in natural), i
         assert all((inc[i][c] is None) == (row[c] is None) for c in surrogate), i
+
+
+def test_full_refresh_rerun_publishes_identical_tables(spark):
+    from conftest import rows_of
+    from estrela.plans.warehouse import TABLES
+
+    folder = data_dir("odd")
+    first_counts = rows_of(publish.warehouse_full_refresh(spark, folder, schema="gold_rerun"))
+    first = {t: rows_of(spark.table(f"gold_rerun.{t}")) for t in TABLES}
+    second_counts = rows_of(publish.warehouse_full_refresh(spark, folder, schema="gold_rerun"))
+    second = {t: rows_of(spark.table(f"gold_rerun.{t}")) for t in TABLES}
+    assert first_counts == second_counts and first == second
+
+
+def test_star_query_reduces_the_fact_before_joining(spark):
+    from estrela.plans import star_reports
+    from estrela.plans.warehouse import build_all
+
+    tables = build_all(spark, data_dir("sf0.001"))
+    plan = star_reports.state_year_weather(tables)._jdf.queryExecution().optimizedPlan().toString()
+    # The first aggregate over the fact (by its keys) sits below every join.
+    lines = plan.splitlines()
+    first_join = min(i for i, line in enumerate(lines) if "Join" in line)
+    key_aggregate = max(i for i, line in enumerate(lines) if "Aggregate [id_" in line)
+    assert key_aggregate > first_join
