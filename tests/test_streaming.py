@@ -37,12 +37,12 @@ def _batch_daily(spark):
     )
 
 
-@pytest.mark.parametrize("files,per_trigger", [(1, None), (5, 1), (5, 2)])
-def test_stream_upsert_equals_batch(spark, scratch, files, per_trigger):
+@pytest.mark.parametrize("files,per_trigger,compact", [(1, None, 20), (5, 1, 20), (5, 2, 20), (6, 1, 2)])
+def test_stream_upsert_equals_batch(spark, scratch, files, per_trigger, compact):
     folder = tempfile.mkdtemp(prefix="pubs-", dir=scratch)
     _split(spark, "acidentes_ocorrencias", folder, files, "publicado_em")
     root = tempfile.mkdtemp(prefix="root-", dir=scratch)
-    current = stream_current_occurrences(spark, folder, root, max_files_per_trigger=per_trigger)
+    current = stream_current_occurrences(spark, folder, root, max_files_per_trigger=per_trigger, compact_every=compact)
     got = current.select("id_acidente", "id", "mortos", "arquivo", "publicado_em", "versions")
     assert rows_of(got) == rows_of(_batch_current(spark))
 
@@ -57,12 +57,12 @@ def test_stream_counts_survive_restart_and_late_files(spark, scratch):
     root = tempfile.mkdtemp(prefix="root-", dir=scratch)
     for p in parts[:2]:
         shutil.copy(os.path.join(staging, p), folder)
-    stream_daily_counts(spark, folder, root, max_files_per_trigger=1)
+    stream_daily_counts(spark, folder, root, max_files_per_trigger=1, compact_every=2)
     # A second run with nothing new changes nothing.
-    stream_daily_counts(spark, folder, root, max_files_per_trigger=1)
+    stream_daily_counts(spark, folder, root, max_files_per_trigger=1, compact_every=2)
     for p in parts[2:]:
         shutil.copy(os.path.join(staging, p), folder)
-    counts = stream_daily_counts(spark, folder, root, max_files_per_trigger=1)
+    counts = stream_daily_counts(spark, folder, root, max_files_per_trigger=1, compact_every=2)
     expected = _batch_daily(spark)
     assert rows_of(counts) == rows_of(expected.select("uf", "day", "accidents", F.col("mortos").cast("bigint")))
 
