@@ -30,9 +30,16 @@ def layer_path(spark: SparkSession, layer: str, name: str, root: str | None = No
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}/{name}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has reliable storage and return it."""
-    sc = spark.sparkContext
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Make sure ``DataFrame.checkpoint`` has reliable storage and return it.
+
+    Sessions without a local SparkContext (Spark Connect) take the
+    cluster's ``spark.checkpoint.dir`` as configured.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -41,6 +48,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks that run at once on the cluster (cores), for spreading small inputs."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the checkpoint storage (eagerly).
 
