@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.functions import (
@@ -25,6 +25,7 @@ from estrela.functions import (
     weekday_name,
 )
 from estrela.operators.keys import assign_surrogate_key
+from estrela.operators.sequence import with_previous
 from estrela.plans.feeds import (
     LOCATION_COLUMNS,
     MEASURES,
@@ -74,20 +75,16 @@ def latest_occurrence_version(spark: SparkSession, source_dir: str, root: str |
 
 
 def occurrence_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Column-level change log between consecutive distinct publications of each accident."""
+    """Column-level change log between consecutive distinct publications of each accident.
+
+    Consecutive rows come from ``with_previous``, which sorts globally and
+    so splits an accident with very many publications across tasks.
+    """
     occ = with_accident_id(read_occurrences(spark, source_dir))
     compared = [c for c in OCCURRENCE_COLUMNS if c in occ.columns]
     distinct = occ.select("id_acidente", *compared, "arquivo", "publicado_em").distinct()
-    w = Window.partitionBy("id_acidente").orderBy(
-        F.col("publicado_em").asc_nulls_first(), F.col("arquivo").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in compared]
-    )
-    with_prev = distinct.select(
-        "id_acidente",
-        "publicado_em",
-        F.row_number().over(w).alias("seq"),
-        *[F.col(c) for c in compared],
-        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in compared],
-    )
+    order = [F.col("publicado_em").asc_nulls_first(), F.col("arquivo").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in compared]]
+    paired = with_previous(distinct, "id_acidente", order, compared, prefix="__prev_")
     changes = F.array(
         *[
             F.struct(
@@ -100,7 +97,7 @@ def occurrence_revision_changes(spark: SparkSession, source_dir: str) -> DataFra
         ]
     )
     return (
-        with_prev.where(F.col("seq") > 1)
+        paired.where(F.col("has_previous"))
         .select("id_acidente", "publicado_em", F.explode(changes).alias("ch"))
         .where(F.col("ch.changed"))
         .select("id_acidente", "ch.column_name", "publicado_em", "ch.old_value", "ch.new_value")
