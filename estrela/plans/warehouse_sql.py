@@ -232,3 +232,12 @@ SELECT CAST(year(data_acidente) AS INTEGER) AS ano, count(*) AS rows,
        count(id_calendario) / count(*) AS id_calendario_share
 FROM ({FACT_ACIDENTES_SQL}) GROUP BY 1
 """
+
+DEATHS_BY_STATE_YEAR_OVER_STAR_SQL = f"""
+WITH {_DIMS_FOR_STAR}
+SELECT loc.uf, cal.ano, count(*) AS accidents, CAST(sum(fact.mortos) AS BIGINT) AS mortos
+FROM fact
+LEFT JOIN loc ON fact.id_localizacao = loc.id_localizacao
+LEFT JOIN cal ON fact.id_calendario = cal.id_calendario
+GROUP BY 1, 2
+"""
