@@ -185,3 +185,15 @@ def test_star_query_reduces_the_fact_before_joining(spark):
     first_join = min(i for i, line in enumerate(lines) if "Join" in line)
     key_aggregate = max(i for i, line in enumerate(lines) if "Aggregate [id_" in line)
     assert key_aggregate > first_join
+
+
+def test_refresh_from_archives_builds_the_star_from_zips(spark):
+    from estrela.functions import lenient_int
+    from estrela.plans.ingest import bronze_load_occurrences
+
+    folder = data_dir("sf0.001")
+    counts = {r["table_name"]: r["row_count"] for r in publish.refresh_from_archives(spark, folder, schema="gold_zip").collect()}
+    bronze = bronze_load_occurrences(spark, folder)
+    ids = bronze.select(lenient_int("id").alias("i")).where("i IS NOT NULL").distinct().count()
+    assert counts["fact_acidentes"] == ids
+    assert set(counts) == {"dim_veiculos", "dim_envolvidos", "dim_localizacao", "dim_clima", "dim_calendario", "fact_acidentes"}
