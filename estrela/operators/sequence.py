@@ -24,10 +24,11 @@ _POSITION_BITS = 33
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` for each of ``columns`` -- the value on the previous row of the same ``key`` by ``order`` --
-    and ``has_previous`` (false on each key's first row, whose previous values are NULL).
+    """Add the previous row's values of ``columns`` within each ``key``, in ``order``.
 
-    ``order`` must be a total order within a key.
+    Each column ``c`` gets a companion ``prefix + c``; ``has_previous`` is
+    false on a key's first row, whose previous values are NULL.  ``order``
+    must be a total order within a key.
     """
     tagged = checkpoint(
         df.orderBy(F.col(key).asc_nulls_first(), *order).withColumn("__pos", F.monotonically_increasing_id())
