@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.functions import (
@@ -22,6 +22,7 @@ from estrela.functions import (
     strict_date,
     trimmed,
     trimmed_upper,
+    utc_date,
     weekday_name,
 )
 from estrela.operators.keys import assign_surrogate_key
@@ -238,3 +239,24 @@ def incremental_fact_refresh(
     refreshed = fact_acidentes(occ_t, det_t, LookupDimensions(localizacao, clima, calendario))
     kept = old_fact.join(touched, "id_acidente", "left_anti")
     return materialize(kept.unionByName(refreshed), layer_path(spark, "silver", "fact_acidentes_incremental", root))
+
+
+def location_growth_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per publication month, road locations first seen that month and the running total.
+
+    Shows how fast the location dimension grows with each month's
+    publications, to plan its incremental extension.
+    """
+    details = read_details(spark, source_dir)
+    first_seen = (
+        details.select(*parsed_location(), "publicado_em")
+        .groupBy(*LOCATION_COLUMNS)
+        .agg(F.min("publicado_em").alias("first_pub"))
+        .where(F.col("first_pub").isNotNull())
+    )
+    per_month = first_seen.groupBy(F.trunc(utc_date("first_pub"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_locations")
+    )
+    # One row per month: a short series, so the running sum needs no partitioning.
+    running = F.sum("new_locations").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return per_month.select("month", "new_locations", running.cast("bigint").alias("total_locations"))

@@ -104,3 +104,10 @@ FROM {CURRENT_OCCURRENCES_SQL}
 WHERE {SD('data_inversa')} IS NOT NULL
 GROUP BY 1, 2
 """
+
+LOCATION_GROWTH_BY_MONTH_SQL = f"""
+WITH f AS (SELECT {_PARSED}, min(publicado_em) AS first_pub FROM acidentes_pessoas GROUP BY ALL),
+m AS (SELECT CAST(date_trunc('month', CAST(timezone('UTC', first_pub) AS DATE)) AS DATE) AS month, count(*) AS new_locations
+      FROM f WHERE first_pub IS NOT NULL GROUP BY 1)
+SELECT month, new_locations, CAST(sum(new_locations) OVER (ORDER BY month) AS BIGINT) AS total_locations FROM m
+"""
