@@ -18,15 +18,24 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A number written with an exponent, such as 1e+05.
+_EXPONENT_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[eE][+-]?[0-9]+$"
+
+
 def lenient_int(c: ColumnLike) -> Column:
     """Text to int: trim spaces, read as a decimal number, truncate toward zero.
 
     ``'7'``, ``'007'``, ``'7.0'`` and ``'7.6'`` give 7, ``'1e+05'`` gives
     100000.  Non-numeric text, ``'NA'``, empty text and values outside the
-    32-bit range give NULL.  The decimal step keeps exponent forms readable;
-    eighteen fractional digits make rounding before truncation negligible.
+    32-bit range give NULL.  The decimal step keeps plain numbers exact
+    (eighteen fractional digits make rounding before truncation
+    negligible); exponent forms whose scale a decimal cannot hold, such as
+    ``'0e058'``, are read as doubles, exact for every 32-bit integer.
     """
-    return F.trim(_col(c).cast("string")).try_cast("decimal(38,18)").try_cast("int")
+    text = F.trim(_col(c).cast("string"))
+    exact = text.try_cast("decimal(38,18)").try_cast("int")
+    scientific = F.when(text.rlike(_EXPONENT_NUMBER), text.try_cast("double").try_cast("int"))
+    return F.coalesce(exact, scientific)
 
 
 # A plain decimal number after the decimal-comma translation: optional sign,
