@@ -56,7 +56,8 @@ def locale_decimal(c: ColumnLike, group: str = ".", point: str = ",") -> Column:
     return F.when(translated.rlike(_PLAIN_NUMBER), translated.try_cast("decimal(18,8)"))
 
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# yyyy-MM-dd with a year from 0001: year 0000 names no date of the common era.
+_ISO_DATE = r"^([0-9]{3}[1-9]|[0-9]{2}[1-9][0-9]|[0-9][1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}$"
 
 
 def is_iso_date(c: ColumnLike) -> Column:

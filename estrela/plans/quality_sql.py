@@ -15,7 +15,7 @@ def _digits(c: str) -> str:
     return f"coalesce(regexp_full_match({c}, '[0-9]+'), false)"
 
 
-_DATE_OK = "coalesce(regexp_full_match(data_inversa, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(data_inversa AS DATE) IS NOT NULL, false)"
+_DATE_OK = "coalesce(regexp_full_match(data_inversa, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND data_inversa NOT LIKE '0000%' AND TRY_CAST(data_inversa AS DATE) IS NOT NULL, false)"
 _TIME_OK = "coalesce(regexp_full_match(horario, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false)"
 
 QUARANTINE_INVALID_OCCURRENCES_SQL = f"""

@@ -23,7 +23,7 @@ def locale_decimal_sql(c: str) -> str:
 
 def strict_date_sql(c: str) -> str:
     """Exactly yyyy-MM-dd naming a real date, else NULL."""
-    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END)"
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {c} NOT LIKE '0000%' THEN TRY_CAST({c} AS DATE) END)"
 
 
 LOCATION = [
