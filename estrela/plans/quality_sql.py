@@ -176,3 +176,10 @@ SELECT normalized, list_sort(list(marca)) AS spellings, CAST(sum(n) AS BIGINT) A
   FROM acidentes_pessoas WHERE marca IS NOT NULL AND marca <> 'NA' GROUP BY 1, 2)
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+LOCATION_COORDINATE_CONFLICTS_SQL = f"""
+SELECT municipio, uf, br, km, count(*) AS coordinate_pairs, CAST(sum(n) AS BIGINT) AS rows FROM (
+  SELECT municipio, uf, br, {LD('km')} AS km, latitude, longitude, count(*) AS n
+  FROM acidentes_pessoas GROUP BY ALL)
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
