@@ -29,6 +29,7 @@ from estrela.operators.keys import assign_surrogate_key
 from estrela.operators.sequence import with_previous
 from estrela.plans.feeds import (
     LOCATION_COLUMNS,
+    WEATHER_COLUMNS as WEATHER,
     MEASURES,
     OCCURRENCE_COLUMNS,
     current_occurrences,
@@ -201,7 +202,8 @@ def incremental_fact_refresh(
     calendar without renumbering, recomputes fact rows only for accidents
     that appear in the new publications (revisions replace their earlier
     rows; new accidents are inserted) and keeps every other row as it was.
-    Written to silver as ``fact_acidentes_incremental``.
+    Written to silver as ``fact_acidentes_incremental``, with the extended
+    dimensions under ``silver/incremental``.
     """
     occ = read_occurrences(spark, source_dir)
     det = read_details(spark, source_dir)
@@ -218,15 +220,26 @@ def incremental_fact_refresh(
 
     # The refresh: dimensions extended, never renumbered.
     loc_attrs = LOCATION_COLUMNS
-    localizacao = checkpoint(_extend_by_key(old_dims.localizacao, det.select(*parsed_location()).distinct(), loc_attrs, "id_localizacao"))
-    clima = checkpoint(_extend_by_key(old_dims.clima, det.select("fase_dia", "condicao_metereologica").distinct(), ["fase_dia", "condicao_metereologica"], "id_clima"))
+    # Extended dimensions are written, so the next refresh continues from their ids.
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, layer_path(spark, "silver", f"incremental/{name}", root))
+
+    localizacao = keep(
+        _extend_by_key(old_dims.localizacao, det.select(*parsed_location()).distinct(), loc_attrs, "id_localizacao"),
+        "dim_localizacao",
+    )
+    clima = keep(
+        _extend_by_key(old_dims.clima, det.select(*WEATHER).distinct(), WEATHER, "id_clima"),
+        "dim_clima",
+    )
     new_dates = det.select(strict_date("data_inversa").alias("data_acidente")).where(F.col("data_acidente").isNotNull()).distinct()
     cal_keys = _extend_by_key(old_dims.calendario.select("id_calendario", "data_acidente"), new_dates, ["data_acidente"], "id_calendario")
     weekday = det.select(strict_date("data_inversa").alias("data_acidente"), "dia_semana").where(F.col("data_acidente").isNotNull()).groupBy("data_acidente").agg(F.min("dia_semana").alias("dia_semana"))
-    calendario = checkpoint(
+    calendario = keep(
         cal_keys.join(weekday, "data_acidente")
         .select("id_calendario", "data_acidente", "dia_semana")
-        .withColumns(calendar_attributes(F.col("data_acidente")))
+        .withColumns(calendar_attributes(F.col("data_acidente"))),
+        "dim_calendario",
     )
 
     touched = (
