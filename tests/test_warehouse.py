@@ -190,3 +190,27 @@ def test_second_run_changes_nothing(spark):
     first = {name: rows_of(df) for name, df in build_all(spark, folder).items()}
     second = {name: rows_of(df) for name, df in build_all(spark, folder).items()}
     assert first == second
+
+
+def test_star_aggregate_filters_on_dimension_attributes(spark):
+    from conftest import data_dir, rows_of
+    from estrela.operators.star import star_aggregate
+    from estrela.plans.star_reports import star_dimensions
+    from estrela.plans.warehouse import FACT, build_all
+
+    tables = build_all(spark, data_dir("sf0.001"))
+    dims = star_dimensions(tables)
+    everything = star_aggregate(tables[FACT], dims, by=["uf", "ano"], measures=["mortos"])
+    only = star_aggregate(tables[FACT], dims, by=["uf", "ano"], measures=["mortos"], where=F.col("fase_dia") == "Plena Noite")
+    # Brute force: join every fact row to its dimensions, filter, group.
+    loc = tables["dim_localizacao"].select("id_localizacao", "uf")
+    cal = tables["dim_calendario"].select("id_calendario", "ano")
+    clima = tables["dim_clima"].select("id_clima", "fase_dia")
+    joined = tables[FACT].join(loc, "id_localizacao", "left").join(cal, "id_calendario", "left").join(clima, "id_clima", "left")
+    want = (
+        joined.where(F.col("fase_dia") == "Plena Noite")
+        .groupBy("uf", "ano")
+        .agg(F.count(F.lit(1)).alias("accidents"), F.coalesce(F.sum("mortos"), F.lit(0)).cast("bigint").alias("mortos"))
+    )
+    assert only.count() > 0 and rows_of(only) == rows_of(want)
+    assert sum(r["accidents"] for r in everything.collect()) == tables[FACT].count()
