@@ -64,8 +64,11 @@ def hotspot_clusters(spark: SparkSession, source_dir: str, k: int = 25, seed: in
 
 # Categorical road, weather and time attributes of an accident.
 CATEGORICAL = ["uf", "tipo_pista", "tracado_via", "uso_solo", "condicao_metereologica", "fase_dia", "weekday", "hour_band"]
-# Vehicle kinds whose presence is a feature.
-VEHICLE_KINDS = ["Motocicleta", "Caminhão", "Automóvel", "Ônibus", "Bicicleta", "Caminhonete", "Carro de passeio"]
+# Vehicle kinds of the details feed whose presence is a feature.
+VEHICLE_KINDS = [
+    "Automóvel", "Motocicleta", "Caminhonete", "Caminhão", "Caminhão-trator", "Utilitário",
+    "Camioneta", "Ônibus", "Motoneta", "Bicicleta", "Micro-ônibus",
+]
 
 
 def accident_features(occurrences: DataFrame, details: DataFrame) -> DataFrame:
@@ -82,17 +85,15 @@ def accident_features(occurrences: DataFrame, details: DataFrame) -> DataFrame:
         (F.floor(hour_of_day("horario") / 3) * 3).cast("string").alias("hour_band"),
         (F.coalesce(lenient_int("mortos"), F.lit(0)) > 0).cast("double").alias("fatal"),
     )
-    vehicles = (
-        latest_details(details)
-        .where(F.col("id_veiculo").isNotNull() & (F.col("id_veiculo") != "NA"))
-        .groupBy("id_acidente")
-        .agg(
-            F.count_distinct("id_veiculo").cast("double").alias("vehicles"),
-            *[F.max((F.col("tipo_veiculo") == kind).cast("double")).alias(f"has_{i}") for i, kind in enumerate(VEHICLE_KINDS)],
-        )
+    rows = latest_details(details)
+    has_vehicle = F.col("id_veiculo").isNotNull() & (F.col("id_veiculo") != "NA")
+    vehicles = rows.groupBy("id_acidente").agg(
+        F.count_distinct(F.when(has_vehicle, F.col("id_veiculo"))).cast("double").alias("vehicles"),
+        F.count_distinct(F.when(F.col("tipo_envolvido") == "Pedestre", F.col("pesid"))).cast("double").alias("pedestrians"),
+        *[F.max((F.col("tipo_veiculo") == kind).cast("double")).alias(f"has_{i}") for i, kind in enumerate(VEHICLE_KINDS)],
     )
     features = cur.join(vehicles, "id_acidente", "left")
-    fills = {"vehicles": 0.0, **{f"has_{i}": 0.0 for i in range(len(VEHICLE_KINDS))}}
+    fills = {"vehicles": 0.0, "pedestrians": 0.0, **{f"has_{i}": 0.0 for i in range(len(VEHICLE_KINDS))}}
     fills.update({c: "unknown" for c in CATEGORICAL})
     return features.fillna(fills)
 
@@ -100,7 +101,7 @@ def accident_features(occurrences: DataFrame, details: DataFrame) -> DataFrame:
 def fatality_pipeline() -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
-    numeric = ["vehicles", *[f"has_{i}" for i in range(len(VEHICLE_KINDS))]]
+    numeric = ["vehicles", "pedestrians", *[f"has_{i}" for i in range(len(VEHICLE_KINDS))]]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
