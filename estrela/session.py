@@ -67,5 +67,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def run_token() -> str:
-    """A fresh name for the folders one run writes."""
-    return uuid.uuid4().hex[:12]
+    """A fresh name for the folders one run writes (starts with a letter, so it never reads as a number)."""
+    return "r" + uuid.uuid4().hex[:12]

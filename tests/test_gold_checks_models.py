@@ -197,3 +197,15 @@ def test_refresh_from_archives_builds_the_star_from_zips(spark):
     ids = bronze.select(lenient_int("id").alias("i")).where("i IS NOT NULL").distinct().count()
     assert counts["fact_acidentes"] == ids
     assert set(counts) == {"dim_veiculos", "dim_envolvidos", "dim_localizacao", "dim_clima", "dim_calendario", "fact_acidentes"}
+
+
+def test_gold_history_marks_exactly_the_current_version(spark):
+    history = publish.gold_table_history(spark, data_dir("sf0.001"), schema="gold_history").collect()
+    by_table: dict = {}
+    for r in history:
+        by_table.setdefault(r["table_name"], []).append(r)
+    assert len(by_table) == 6
+    for name, rows in by_table.items():
+        assert sum(r["current"] for r in rows) == 1, name
+        (current,) = [r for r in rows if r["current"]]
+        assert current["rows"] == spark.table(f"gold_history.{name}").count()
