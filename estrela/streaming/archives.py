@@ -13,12 +13,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from estrela.plans.ingest import BRONZE_TABLES, FEEDS, feed_archives
 from estrela.sources.archives import decode_members, rejected_files
 from estrela.streaming.occurrences import StreamFolders, stream_folders
 
 
+# The fixed schema of Spark's binaryFile source, which a stream must state up front.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType(), False),
+        StructField("modificationTime", TimestampType(), False),
+        StructField("length", LongType(), False),
+        StructField("content", BinaryType(), True),
+    ]
+)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, folders: StreamFolders) -> None:
     """Decode one micro-batch of landed files into the bronze folders of that batch."""
     files = batch.select("path", "content").persist()
@@ -45,7 +57,7 @@ def run_archive_stream(files: DataFrame, folders: StreamFolders) -> None:
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files arriving under ``landing_dir``, oldest first, as (path, modificationTime, length, content)."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir)

@@ -75,3 +75,38 @@ def test_archive_stream_equals_batch_load(spark, scratch):
     again = stream_archives(spark, folder, root, file_format="parquet", max_files_per_trigger=1)
     batch = bronze_load_details(spark, data_dir("odd"), root)
     assert rows_of(streamed) == rows_of(batch) == rows_of(again)
+
+
+def test_binary_file_stream_ingests_each_archive_once(spark, scratch):
+    import io
+    import zipfile
+
+    from conftest import rows_of
+    from estrela.plans.ingest import load_feed
+    from estrela.sources.archives import read_landing
+    from estrela.streaming.archives import bronze_folder, stream_folders
+
+    def archive(rows: list[str]) -> bytes:
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr("pessoas.csv", ("id;pesid;estado_fisico\n" + "\n".join(rows) + "\n").encode("latin-1"))
+        return buf.getvalue()
+
+    # Made-up detail extracts arriving in two waves.
+    landing = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    os.makedirs(os.path.join(landing, "pessoas"))
+    root = tempfile.mkdtemp(prefix="root-", dir=scratch)
+    with open(os.path.join(landing, "pessoas", "a.zip"), "wb") as fh:
+        fh.write(archive(["1;11;Ileso", "1;12;Óbito"]))
+    stream_archives(spark, landing, root, max_files_per_trigger=1)
+    with open(os.path.join(landing, "pessoas", "b.zip"), "wb") as fh:
+        fh.write(archive(["2;21;Lesões Leves"]))
+    with open(os.path.join(landing, "pessoas", "leia-me.txt"), "wb") as fh:
+        fh.write(b"not an archive\n")
+    streamed = stream_archives(spark, landing, root, max_files_per_trigger=1)
+    batch = load_feed(spark, read_landing(spark, landing), "pessoas", root)
+    assert rows_of(streamed) == rows_of(batch)
+    assert streamed.count() == 3
+    rejected = spark.read.parquet(stream_folders(spark, "ingest_archives", landing, root).output("rejeitados"))
+    assert [r["reason"] for r in rejected.collect()] == ["not_zip"]
+    assert bronze_folder(spark, stream_folders(spark, "ingest_archives", landing, root), "pessoas").count() == 3
