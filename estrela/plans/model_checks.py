@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estrela.operators.checks import (
     check_cardinality,
@@ -117,3 +118,45 @@ def check_cardinality_job(spark: SparkSession, source_dir: str, root: str | None
     """Persons and vehicles that more than one fact row points to."""
     return cardinality_violations(build_all(spark, source_dir, root))
 
+
+
+def model_check_summary(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """All five checks over one build: per check and table, the number of violations found.
+
+    Primary keys count repeated or NULL keys; required columns count NULL
+    values; declared types count values beyond their limits; foreign keys
+    count orphan fact rows; cardinality counts persons and vehicles used
+    by more than one fact.  A clean warehouse reports zeros throughout.
+    """
+    tables = build_all(spark, source_dir, root)
+    parts = [
+        check_summary(primary_key_violations(tables), "primary_key", F.col("table_name"), F.col("n")),
+        check_summary(not_null_counts(tables), "not_null", F.col("table_name"), F.col("nulls")),
+        check_summary(declared_type_violations(tables), "declared_type", F.col("table_name"), F.col("violations")),
+        check_summary(foreign_key_orphans(tables), "foreign_key", F.lit(FACT), F.col("n")),
+        check_summary(cardinality_violations(tables), "cardinality", F.lit(FACT), F.col("n")),
+    ]
+    expected = spark.createDataFrame(
+        [(c, t) for c, ts in CHECKED_TABLES.items() for t in ts], "check_name string, table_name string"
+    )
+    found = _union(parts)
+    return expected.join(found, ["check_name", "table_name"], "left").select(
+        "check_name", "table_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
+
+
+# The tables each check covers, so clean checks still report a zero row.
+CHECKED_TABLES = {
+    "primary_key": TABLES,
+    "not_null": TABLES,
+    "declared_type": TABLES,
+    "foreign_key": [FACT],
+    "cardinality": [FACT],
+}
+
+
+def check_summary(violations: DataFrame, check_name: str, table: F.Column, amount: F.Column) -> DataFrame:
+    """Total ``amount`` per table of one check's violation rows."""
+    return violations.groupBy(table.alias("table_name")).agg(F.sum(amount).alias("violations")).select(
+        F.lit(check_name).alias("check_name"), "table_name", "violations"
+    )

@@ -80,3 +80,22 @@ CHECK_CARDINALITY_SQL = _WITH + "\n" + " UNION ALL ".join(
     f"max(id_acidente) AS last_accident FROM fact_acidentes WHERE {k} IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"
     for k in AT_MOST_ONE_FACT
 )
+
+
+def _summary(check: str, sql: str, table: str, amount: str) -> str:
+    return f"SELECT '{check}' AS check_name, {table} AS table_name, sum({amount}) AS violations FROM ({sql}) GROUP BY 2"
+
+
+MODEL_CHECK_SUMMARY_SQL = f"""
+WITH expected AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS check_name, '{t}' AS table_name" for c, ts in (("primary_key", TABLES), ("not_null", TABLES), ("declared_type", TABLES), ("foreign_key", ["fact_acidentes"]), ("cardinality", ["fact_acidentes"])) for t in ts)}
+), found AS (
+  {_summary("primary_key", CHECK_PRIMARY_KEYS_SQL, "table_name", "n")}
+  UNION ALL {_summary("not_null", CHECK_NOT_NULL_SQL, "table_name", "nulls")}
+  UNION ALL {_summary("declared_type", CHECK_DECLARED_TYPES_SQL, "table_name", "violations")}
+  UNION ALL {_summary("foreign_key", CHECK_FOREIGN_KEYS_SQL, "'fact_acidentes'", "n")}
+  UNION ALL {_summary("cardinality", CHECK_CARDINALITY_SQL, "'fact_acidentes'", "n")}
+)
+SELECT e.check_name, e.table_name, CAST(coalesce(f.violations, 0) AS BIGINT) AS violations
+FROM expected e LEFT JOIN found f ON e.check_name = f.check_name AND e.table_name = f.table_name
+"""
