@@ -30,3 +30,15 @@ def test_with_previous_equals_lag(spark, partitions):
     want = {(r["k"], r["t"]): (r["prev_v"], r["prev_t"], r["prev_t"] is not None) for r in plain}
     got = {(r["k"], r["t"]): (r["prev_v"], r["prev_t"], r["has_previous"]) for r in ours}
     assert got == want
+
+
+def test_rows_at_key_max_keeps_ties_and_all_null_groups(spark):
+    from estrela.operators.dedup import rows_at_key_max
+
+    # Made-up rows: key 1 ties at its maximum, key 2 has only NULL values, key 3 mixes NULL and a value.
+    df = spark.createDataFrame(
+        [(1, 5, "a"), (1, 5, "b"), (1, 3, "c"), (2, None, "d"), (2, None, "e"), (3, None, "f"), (3, 4, "g")],
+        "k int, v int, tag string",
+    )
+    kept = sorted(r["tag"] for r in rows_at_key_max(df, ["k"], "v").collect())
+    assert kept == ["a", "b", "d", "e", "g"]
