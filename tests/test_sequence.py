@@ -42,3 +42,21 @@ def test_rows_at_key_max_keeps_ties_and_all_null_groups(spark):
     )
     kept = sorted(r["tag"] for r in rows_at_key_max(df, ["k"], "v").collect())
     assert kept == ["a", "b", "d", "e", "g"]
+
+
+def test_first_per_key_with_a_hot_key_matches_brute_force(spark):
+    from estrela.operators.dedup import first_per_key
+
+    # Key 0 holds about a third of the rows, spread over many input partitions.
+    df = spark.range(0, 6000, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("k"),
+        ((F.col("id") * 7919) % 1000).alias("score"),
+        F.col("id").alias("tag"),
+    )
+    got = {r["k"]: r["tag"] for r in first_per_key(df, ["k"], [F.col("score").desc(), F.col("tag").asc()]).collect()}
+    best: dict = {}
+    for r in df.collect():
+        cand = (-r["score"], r["tag"])
+        if r["k"] not in best or cand < best[r["k"]]:
+            best[r["k"]] = cand
+    assert got == {k: v[1] for k, v in best.items()}
