@@ -209,3 +209,20 @@ def test_gold_history_marks_exactly_the_current_version(spark):
         assert sum(r["current"] for r in rows) == 1, name
         (current,) = [r for r in rows if r["current"]]
         assert current["rows"] == spark.table(f"gold_history.{name}").count()
+
+
+def test_declared_types_flag_long_text_and_out_of_range_decimals(spark):
+    from decimal import Decimal
+
+    from estrela.operators.checks import check_declared_types
+
+    # Made-up rows: one too-long state code, one km with three decimals, one latitude of 100.
+    df = spark.createDataFrame(
+        [("MG", Decimal("12.50"), Decimal("-19.9")), ("MGX", Decimal("1.234"), Decimal("100")), (None, None, None)],
+        "uf string, km decimal(18,8), latitude decimal(18,8)",
+    )
+    got = {
+        r["column_name"]: r["violations"]
+        for r in check_declared_types(df, "t", {"uf": 2}, {"km": (10, 2), "latitude": (10, 8)}).collect()
+    }
+    assert got == {"uf": 1, "km": 1, "latitude": 1}
