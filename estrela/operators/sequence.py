@@ -51,15 +51,19 @@ def with_previous(df: DataFrame, key: str, order: Sequence[Column], columns: Seq
     by_part = Window.orderBy("__part")
     before = tails.select(
         F.col("__part").alias("__b_part"),
+        F.lag(F.lit(True)).over(by_part).alias("__has_tail"),
         F.lag("__tail_key").over(by_part).alias("__prev_key"),
         *[F.lag(f"__tail_{c}").over(by_part).alias(f"__prev_{c}") for c in columns],
     )
     joined = local.join(
         F.broadcast(before),
-        local["__first_here"] & (local["__part"] == F.col("__b_part")) & (local[key] == F.col("__prev_key")),
+        local["__first_here"]
+        & (local["__part"] == F.col("__b_part"))
+        & F.col("__has_tail")
+        & local[key].eqNullSafe(F.col("__prev_key")),
         "left",
     )
-    continued = F.col("__prev_key").isNotNull()
+    continued = F.coalesce(F.col("__has_tail"), F.lit(False))
     return joined.select(
         *df.columns,
         (continued | ~F.col("__first_here")).alias("has_previous"),

@@ -12,8 +12,9 @@ from estrela.operators.sequence import with_previous
 @pytest.mark.parametrize("partitions", [1, 5, 13])
 def test_with_previous_equals_lag(spark, partitions):
     # Key 0 holds most rows, so it spans several range partitions.
+    # NULL keys form a group of their own, sorted first.
     df = spark.range(0, 3000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 23).alias("k"),
+        F.when(F.col("id") % 10 < 6, F.lit(0)).when(F.col("id") % 10 == 6, F.lit(None)).otherwise(F.col("id") % 23).alias("k"),
         F.col("id").alias("t"),
         (F.col("id") * 7 % 101).cast("string").alias("v"),
     )
