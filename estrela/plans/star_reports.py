@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estrela.operators.star import Dimension, star_aggregate
 from estrela.plans.feeds import read_details, read_occurrences
-from estrela.plans.warehouse import FACT, build_warehouse, write_fact, silver_path
+from estrela.plans.warehouse import FACT, build_warehouse, write_fact_with_lookups
 
 
 def star_dimensions(tables: dict[str, DataFrame]) -> dict[str, Dimension]:
@@ -48,15 +48,9 @@ def state_year_weather(tables: dict[str, DataFrame]) -> DataFrame:
 
 def flagship_state_year_weather(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build fact, location, weather and calendar from the landed feeds; aggregate by state, year, weather."""
-    details = read_details(spark, source_dir)
-    fact = write_fact(spark, read_occurrences(spark, source_dir), details, root)
-    tables = {
-        FACT: fact,
-        "dim_localizacao": spark.read.parquet(silver_path(spark, "dim_localizacao", root)),
-        "dim_clima": spark.read.parquet(silver_path(spark, "dim_clima", root)),
-        "dim_calendario": spark.read.parquet(silver_path(spark, "dim_calendario", root)),
-    }
-    return state_year_weather(tables)
+    return state_year_weather(
+        write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    )
 
 
 def star_query(
@@ -88,7 +82,7 @@ def fact_deaths_by_representative_sex(spark: SparkSession, source_dir: str, root
 
 def preview_first_rows(spark: SparkSession, source_dir: str, root: str | None = None, n: int = 5) -> DataFrame:
     """The ``n`` fact rows with the smallest accident ids, ascending: a checkable preview."""
-    fact = write_fact(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    fact = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
     return (
         fact.orderBy(F.col("id_acidente").asc())
         .limit(n)
@@ -108,10 +102,8 @@ def deaths_by_vehicle_kind_star(spark: SparkSession, source_dir: str, root: str
 
 def accidents_by_week_of_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Accidents and deaths per month and week of the month (weeks turn on Saturday), through the calendar."""
-    details = read_details(spark, source_dir)
-    fact = write_fact(spark, read_occurrences(spark, source_dir), details, root)
-    tables = {FACT: fact, "dim_calendario": spark.read.parquet(silver_path(spark, "dim_calendario", root))}
-    return star_aggregate(fact, star_dimensions(tables), by=["mes", "semana_do_mes"], measures=["mortos"])
+    tables = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    return star_aggregate(tables[FACT], star_dimensions(tables), by=["mes", "semana_do_mes"], measures=["mortos"])
 
 
 # Foreign keys of the fact, in declaration order.
@@ -124,7 +116,7 @@ def fact_key_coverage(spark: SparkSession, source_dir: str, root: str | None = N
     A warehouse-health view: falling coverage points at accidents without
     details, missing attributes or unparsable ids in a year's extracts.
     """
-    fact = write_fact(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    fact = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
     return fact.groupBy(F.year("data_acidente").alias("ano")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[(F.count(k) / F.count(F.lit(1))).alias(f"{k}_share") for k in FACT_KEYS],

@@ -225,11 +225,16 @@ def silver_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def write_dimension(spark: SparkSession, details: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Build dimension ``name`` from ``details``, replace its silver table and read it back."""
+    """Build dimension ``name`` from ``details``, store it as a new silver version and read that back."""
     return materialize(BUILDERS[name](details), silver_path(spark, name, root))
 
 
-def write_fact(
+def write_lookups(spark: SparkSession, details: DataFrame, root: str | None = None) -> dict[str, DataFrame]:
+    """Build and store the three dimensions that the fact looks its keys up in."""
+    return {name: write_dimension(spark, details, name, root) for name in ("dim_localizacao", "dim_clima", "dim_calendario")}
+
+
+def write_fact_with_lookups(
     spark: SparkSession,
     occurrences: DataFrame,
     details: DataFrame,
@@ -237,15 +242,12 @@ def write_fact(
     *,
     null_safe: bool = True,
     name: str = FACT,
-) -> DataFrame:
-    """Build the three lookup dimensions in this run, then the fact; replace and read back."""
-    dims = LookupDimensions(
-        localizacao=write_dimension(spark, details, "dim_localizacao", root),
-        clima=write_dimension(spark, details, "dim_clima", root),
-        calendario=write_dimension(spark, details, "dim_calendario", root),
-    )
+) -> dict[str, DataFrame]:
+    """Build the three lookup dimensions, then the fact; return these four tables as stored."""
+    tables = write_lookups(spark, details, root)
+    dims = LookupDimensions(tables["dim_localizacao"], tables["dim_clima"], tables["dim_calendario"])
     fact = fact_acidentes(occurrences, details, dims, null_safe=null_safe)
-    return materialize(fact, silver_path(spark, name, root))
+    return tables | {FACT: materialize(fact, silver_path(spark, name, root))}
 
 
 def build_warehouse(
@@ -285,7 +287,7 @@ def build_dim_calendario(spark: SparkSession, source_dir: str, root: str | None
 
 def build_fact_acidentes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Accident fact from both landed feeds, with its lookup dimensions built in the same run."""
-    return write_fact(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    return write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
 
 
 def build_all(spark: SparkSession, source_dir: str, root: str | None = None) -> dict[str, DataFrame]:
@@ -296,11 +298,8 @@ def build_all(spark: SparkSession, source_dir: str, root: str | None = None) ->
 def build_accident_bridge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Representative detail row per accident with its keys, looked up in freshly built dimensions."""
     details = read_details(spark, source_dir)
-    dims = LookupDimensions(
-        localizacao=write_dimension(spark, details, "dim_localizacao", root),
-        clima=write_dimension(spark, details, "dim_clima", root),
-        calendario=write_dimension(spark, details, "dim_calendario", root),
-    )
+    tables = write_lookups(spark, details, root)
+    dims = LookupDimensions(tables["dim_localizacao"], tables["dim_clima"], tables["dim_calendario"])
     return accident_bridge(details, dims)
 
 
@@ -310,12 +309,12 @@ def fact_acidentes_strict_lookup(spark: SparkSession, source_dir: str, root: str
     Written beside the regular fact as ``fact_acidentes_strict``, for
     comparing the two lookup rules.
     """
-    fact = write_fact(
+    fact = write_fact_with_lookups(
         spark,
         read_occurrences(spark, source_dir),
         read_details(spark, source_dir),
         root,
         null_safe=False,
         name="fact_acidentes_strict",
-    )
+    )[FACT]
     return fact.select("id_acidente", "id_localizacao", "id_clima", "id_calendario", "id_veiculo", "id_envolvido", "mortos")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estrela.session import run_token
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A landed table stored as ``<source_dir>/<name>.parquet``."""
@@ -33,13 +35,17 @@ def write_parquet(
 
 
 def materialize(df: DataFrame, path: str, *, compression: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back.
+    """Write ``df`` as a new version under ``path`` and return that version read back.
 
-    The read-back frame has a short lineage, so later steps and retries
-    start from storage instead of recomputing the build.
+    Every call writes its own ``run=<token>`` folder, so a frame returned by
+    an earlier or a concurrent build keeps its files.  Older versions stay
+    until a retention policy removes them.  The read-back frame has a short
+    lineage: later steps and retries start from storage.
     """
-    write_parquet(df, path, compression=compression, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path)
+    version = f"{path.rstrip('/')}/run={run_token()}"
+    write_parquet(df, version, compression=compression, partition_by=partition_by)
+    # The schema is the one just written; naming it also reads back a table without rows.
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def publish_table(
@@ -52,25 +58,27 @@ def publish_table(
     compression: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Create or replace catalog table ``name`` at ``path``, rows and schema both.
+    """Create or replace catalog table ``name`` over ``df`` written to ``path``, rows and schema both.
 
-    Returns the qualified table name.  ``table_format`` passes through to the
-    writer (``parquet`` by default; ``delta`` where that format is installed,
-    which then also keeps table history).
+    The files are complete before the catalog is touched, so a failed write
+    leaves the earlier table as it was.  ``path`` must be a folder of its
+    own per publication.  Returns the qualified table name.
+    ``table_format`` passes through to the writer (``parquet`` by default;
+    ``delta`` where that format is installed).
     """
     spark = df.sparkSession
     qualified = f"{schema}.{name}" if schema else name
-    if schema:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    writer = df.write.mode("overwrite").format(table_format).option("path", path)
+    writer = df.write.format(table_format)
     if compression:
         writer = writer.option("compression", compression)
-    if table_format == "delta":
-        writer = writer.option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    # An existing table at another location or with another schema is
-    # replaced outright; dropping an external table leaves its files alone.
+    writer.save(path)
+    if schema:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    # Dropping an external table leaves the files of the earlier version alone.
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    writer.saveAsTable(qualified)
+    spark.catalog.createTable(qualified, path=path, source=table_format)
+    if partition_by and table_format != "delta":
+        spark.catalog.recoverPartitions(qualified)
     return qualified

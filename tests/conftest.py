@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB views over test tables, result comparison."""
+"""Shared fixtures: one scratch folder and one local Spark session for the whole run."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["acidentes_ocorrencias", "acidentes_pessoas", "arquivos_zip"]
-
-
-def data_dir(name: str) -> str:
-    """A test-data folder (``sf0.001``, ``sf0.01``, ``odd``...) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def scratch():
@@ -40,51 +30,3 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per landed table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(df, con, sql: str):
-    """The DataFrame and the SQL give the same multiset of rows, in the same column order."""
-    got = rows_of(df)
-    want = sql_rows(con, sql)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)

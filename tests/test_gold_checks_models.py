@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from estrela.operators.checks import check_cardinality, check_foreign_key, check_not_null, check_primary_key
 from estrela.plans import approx, models, publish
 from estrela.plans.feeds import read_details
@@ -163,7 +163,7 @@ def test_incremental_refresh_matches_full_build_up_to_key_numbers(spark):
 
 
 def test_full_refresh_rerun_publishes_identical_tables(spark):
-    from conftest import rows_of
+    from table_rows import rows_of
     from estrela.plans.warehouse import TABLES
 
     folder = data_dir("odd")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
+from table_rows import data_dir
 from estrela.plans import reports
 
 

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from table_rows import data_dir, rows_of
 from estrela.plans.feeds import current_with_dates
 from estrela.plans.history import latest_versions
 from estrela.plans.ingest import bronze_load_details
@@ -81,7 +81,7 @@ def test_binary_file_stream_ingests_each_archive_once(spark, scratch):
     import io
     import zipfile
 
-    from conftest import rows_of
+    from table_rows import rows_of
     from estrela.plans.ingest import load_feed
     from estrela.sources.archives import read_landing
     from estrela.streaming.archives import bronze_folder, stream_folders

@@ -169,7 +169,7 @@ def test_fact_plan_runs_no_python(mini):
 
 
 def test_fact_totals_equal_current_occurrences(spark):
-    from conftest import data_dir
+    from table_rows import data_dir
     from estrela.functions import lenient_int
     from estrela.plans.feeds import current_occurrences, read_occurrences
     from estrela.plans.warehouse import build_fact_acidentes
@@ -183,7 +183,7 @@ def test_fact_totals_equal_current_occurrences(spark):
 
 
 def test_second_run_changes_nothing(spark):
-    from conftest import data_dir, rows_of
+    from table_rows import data_dir, rows_of
     from estrela.plans.warehouse import build_all
 
     folder = data_dir("odd")
@@ -193,7 +193,7 @@ def test_second_run_changes_nothing(spark):
 
 
 def test_star_aggregate_filters_on_dimension_attributes(spark):
-    from conftest import data_dir, rows_of
+    from table_rows import data_dir, rows_of
     from estrela.operators.star import star_aggregate
     from estrela.plans.star_reports import star_dimensions
     from estrela.plans.warehouse import FACT, build_all
