@@ -17,8 +17,8 @@ from estrela.llm.batches import documents, stored
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    judged = quality.judge(docs, quality.train(docs, labels))
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    scored = stored(quality.classify(docs, quality.train(docs, labels)), "scores")
+    return quality.judge(scored).where(~F.col("rejected")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -196,23 +196,21 @@ def site_rates(scored: DataFrame, host: str, section: str) -> DataFrame:
     return out.select("host", "section", *shifts)
 
 
-def judge(docs: DataFrame, classifier: Classifier, *, host: str = "source", section: str = "lang") -> DataFrame:
-    """``docs`` with the probability of each target and ``rejected``, true where one is above a half.
+def judge(scored: DataFrame, *, host: str = "source", section: str = "lang") -> DataFrame:
+    """Documents from ``classify`` with the probability of each target and ``rejected``, true where one is above a half.
 
-    Hosts and sections are columns of ``docs``; null is a group of its own.
-    A null text is judged as an empty one.  Columns named like the new ones
-    are replaced.
+    ``scored`` is read twice, for the sites' records and for the verdicts, so
+    it should be a stored table.  Hosts and sections are columns of it; null
+    is a group of its own.  A null text is judged as an empty one.  Columns
+    named like the new ones are replaced.
     """
-    names = [f"p_{t}" for t in TARGETS]
-    sites = stored(site_rates(classify(docs.select(host, section, "text"), classifier), host, section), "site-rates")
-    scored = classify(docs.drop(*names, "rejected"), classifier)
+    new = [f"p_{t}" for t in TARGETS]
+    kept = [c for c in scored.columns if c not in (*new, "rejected", *[f"{t}_logit" for t in TARGETS])]
+    sites = stored(site_rates(scored, host, section), "site-rates")
     joined = scored.join(sites, scored[host].eqNullSafe(sites["host"]) & scored[section].eqNullSafe(sites["section"]), "left")
-    kept = [scored[c] for c in docs.columns if c not in (*names, "rejected")]
-    odds = [F.col(f"{t}_logit") + F.coalesce(F.col(f"{t}_shift"), F.lit(0.0)) for t in TARGETS]
+    odds = [scored[f"{t}_logit"] + F.coalesce(sites[f"{t}_shift"], F.lit(0.0)) for t in TARGETS]
     return joined.select(
-        *kept,
-        *[(1 / (1 + F.exp(-o))).alias(n) for o, n in zip(odds, names)],
-        (F.greatest(*odds) > 0).alias("rejected"),
+        *[scored[c] for c in kept], *[(1 / (1 + F.exp(-o))).alias(n) for o, n in zip(odds, new)], (F.greatest(*odds) > 0).alias("rejected")
     )
 
 
@@ -220,5 +218,5 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict on every document."""
     docs = documents(spark, source_dir)
     classifier = train(docs, spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet"))
-    judged = judge(docs.select("doc_id", "text", "source", "lang"), classifier)
-    return judged.select("doc_id", "source", "lang", "p_low_quality", "p_toxic", (~F.col("rejected")).alias("kept"))
+    scored = stored(classify(docs.select("doc_id", "text", "source", "lang"), classifier).drop("text"), "scores")
+    return judge(scored).select("doc_id", "source", "lang", "p_low_quality", "p_toxic", (~F.col("rejected")).alias("kept"))
