@@ -5,8 +5,7 @@ moving all rows into one task: the rows are range-partitioned and sorted,
 each row records its partition and position, the result is checkpointed
 (range boundaries are sampled and must be evaluated once), and a tiny
 table of per-partition offsets -- one row per partition -- is broadcast
-back.  ``lookup_key`` fetches a dimension key by (null-safe) equality and
-broadcasts the dimension only after counting it.
+back.  ``lookup_key`` fetches a dimension key by (null-safe) equality.
 """
 
 from __future__ import annotations
@@ -22,11 +21,6 @@ from estrela.session import checkpoint
 # monotonically_increasing_id keeps the partition index above bit 33.
 _POSITION_BITS = 33
 
-# Dimensions up to this many rows are broadcast to a lookup; larger ones
-# are joined by shuffle.  The count is taken from the materialized table;
-# at a few hundred bytes per row this keeps a broadcast under ~100 MB.
-DEFAULT_BROADCAST_ROWS = 250_000
-
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
@@ -75,19 +69,16 @@ def lookup_key(
     key: str,
     *,
     null_safe: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on the ``on`` columns and add ``dim[key]``.
 
     Every row of ``rows`` is kept exactly once when ``dim`` is unique on
     ``on``.  With ``null_safe`` NULL matches NULL, so a row with a missing
     attribute still finds the dimension row that holds it; without it any
-    NULL attribute gives a NULL key.  ``dim`` is broadcast only when its
-    row count is at most ``broadcast_rows``; otherwise both sides shuffle.
+    NULL attribute gives a NULL key.  Spark broadcasts ``dim`` when its
+    stored size is within ``spark.sql.autoBroadcastJoinThreshold``.
     """
     renamed = dim.select(F.col(key).alias(f"__dim_{key}"), *[F.col(c).alias(f"__dim_{c}") for c in on])
-    if renamed.count() <= broadcast_rows:
-        renamed = F.broadcast(renamed)
     terms = [
         rows[c].eqNullSafe(renamed[f"__dim_{c}"]) if null_safe else rows[c] == renamed[f"__dim_{c}"]
         for c in on

@@ -1,11 +1,9 @@
 """Star queries: additive fact measures by dimension attributes.
 
-The fact is first aggregated by the dimension keys the query needs (a
-partial + final hash aggregate that shrinks the fact to one row per key
-combination), only then joined to the dimensions named, and aggregated
-again by the attributes.  Counts and sums are additive, so the two-level
-aggregation gives the same answer as joining every fact row; at scale it
-moves key combinations through the joins instead of fact rows.
+The dimensions a question names are joined to the fact rows, of which only
+the needed columns are read, and one partial + final hash aggregate by the
+attributes follows.  Location, vehicle and person keys are almost unique per
+accident, so grouping by keys before the joins would not shrink the fact.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estrela.operators.keys import DEFAULT_BROADCAST_ROWS
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -29,23 +25,14 @@ class Dimension:
     key: str
 
 
-def attach_dimension(
-    rows: DataFrame,
-    dim: Dimension,
-    attributes: Sequence[str],
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def attach_dimension(rows: DataFrame, dim: Dimension, attributes: Sequence[str]) -> DataFrame:
     """Left-join ``attributes`` of ``dim`` to ``rows`` on the dimension key.
 
-    Rows with a NULL or unknown key keep NULL attributes.  The dimension is
-    broadcast only after its row count is checked.
+    Rows with a NULL or unknown key keep NULL attributes.  Spark decides by
+    the dimension's stored size whether to broadcast it.
     """
     side = dim.table.select(F.col(dim.key).alias("__key"), *attributes)
-    if side.count() <= broadcast_rows:
-        side = F.broadcast(side)
-    joined = rows.join(side, rows[dim.key] == side["__key"], "left")
-    return joined.drop("__key")
+    return rows.join(side, rows[dim.key] == side["__key"], "left").drop("__key")
 
 
 def star_aggregate(
@@ -75,17 +62,15 @@ def star_aggregate(
     fact_by = [c for c in by if c in fact.columns and c not in keys]
     fact_filter_cols = [c for c in needed if c in fact.columns and c not in keys and c not in fact_by]
 
-    partial = fact.groupBy(*keys, *fact_by, *fact_filter_cols).agg(
-        F.count(F.lit(1)).alias("__rows"), *[F.sum(m).alias(m) for m in measures]
-    )
+    rows = fact.select(*keys, *fact_by, *fact_filter_cols, *[F.col(m).alias(f"__sum_{m}") for m in measures])
     for dim in joined_dims.values():
-        attributes = [c for c in dim.table.columns if c in needed and c != dim.key and c not in partial.columns]
-        partial = attach_dimension(partial, dim, attributes)
+        attributes = [c for c in dim.table.columns if c in needed and c != dim.key and c not in rows.columns]
+        rows = attach_dimension(rows, dim, attributes)
     if where is not None:
-        partial = partial.where(where)
-    return partial.groupBy(*by).agg(
-        F.sum("__rows").cast("bigint").alias(count_name),
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures],
+        rows = rows.where(where)
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias(count_name),
+        *[F.coalesce(F.sum(f"__sum_{m}"), F.lit(0)).cast("bigint").alias(m) for m in measures],
     )
 
 

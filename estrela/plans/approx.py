@@ -11,7 +11,7 @@ estimate equals the true count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.functions import lenient_int, strict_date, trimmed, trimmed_upper
@@ -58,10 +58,8 @@ def approx_top_municipalities(spark: SparkSession, source_dir: str, share: float
         trimmed_upper("uf").alias("uf"), trimmed("municipio").alias("municipio")
     )
     counts = det.groupBy("uf", "municipio").agg(F.count(F.lit(1)).alias("est_rows"))
-    # The keys' counts sum to the table's rows; the window runs over the reduced keys only.
-    total = F.sum("est_rows").over(Window.partitionBy())
-    with_total = counts.withColumn("__total", total)
-    return with_total.where(F.col("est_rows") >= F.col("__total") * F.lit(share)).select("uf", "municipio", "est_rows")
+    total = det.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
 def stratified_audit_sample(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:

@@ -80,9 +80,12 @@ def occurrence_revision_changes(spark: SparkSession, source_dir: str) -> DataFra
     """Column-level change log between consecutive distinct publications of each accident.
 
     Consecutive rows come from ``with_previous``, which sorts globally and
-    so splits an accident with very many publications across tasks.
+    so splits an accident with very many publications across tasks.  Only
+    accidents with more than one row, a small part, take part in the sort.
     """
     occ = with_accident_id(read_occurrences(spark, source_dir))
+    repeated = occ.groupBy("id_acidente").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id_acidente")
+    occ = occ.join(repeated, "id_acidente", "left_semi")
     compared = [c for c in OCCURRENCE_COLUMNS if c in occ.columns]
     distinct = occ.select("id_acidente", *compared, "arquivo", "publicado_em").distinct()
     order = [F.col("publicado_em").asc_nulls_first(), F.col("arquivo").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in compared]]

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +20,23 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 
 from estrela.functions import hour_of_day, lenient_int, locale_decimal, strict_date, trimmed_upper
 from estrela.operators.dedup import first_per_key
-from estrela.plans.feeds import current_occurrences, latest_details, read_details, read_occurrences
+from estrela.plans.feeds import current_occurrences, latest_details, read_details, read_occurrences, with_accident_id
 
 # Bounding box of the country, used to keep misparsed coordinates out of the clusters.
 LAT_RANGE = (-34.0, 6.0)
 LON_RANGE = (-74.0, -33.0)
 
 
+def _degrees(name: str) -> F.Column:
+    """A coordinate written with a decimal comma or, where it has none, with a decimal point."""
+    text = F.col(name)
+    return F.when(text.contains(","), locale_decimal(text)).otherwise(text.try_cast("decimal(18,8)"))
+
+
 def accident_coordinates(details: DataFrame) -> DataFrame:
     """One (latitude, longitude) per accident from its latest publication, inside the country's box."""
     rows = latest_details(details).select(
-        "id_acidente", locale_decimal("latitude").alias("lat"), locale_decimal("longitude").alias("lon")
+        "id_acidente", _degrees("latitude").alias("lat"), _degrees("longitude").alias("lon")
     ).where(F.col("lat").between(*LAT_RANGE) & F.col("lon").between(*LON_RANGE))
     return first_per_key(rows, ["id_acidente"], [F.col("lat").asc(), F.col("lon").asc()]).select(
         "id_acidente", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon")
@@ -40,9 +46,13 @@ def accident_coordinates(details: DataFrame) -> DataFrame:
 def hotspot_clusters(spark: SparkSession, source_dir: str, k: int = 25, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster accident coordinates with k-means; return each hotspot's centre and size.
 
-    Returns (cluster, center_lat, center_lon, accidents, mean_distance_km).
+    Returns (cluster, center_lat, center_lon, accidents, mean_distance_km,
+    unlocated); ``unlocated``, the same in every row, counts the accidents
+    that have no usable coordinates and so are in no cluster.
     """
-    points = accident_coordinates(read_details(spark, source_dir))
+    details = read_details(spark, source_dir)
+    points = accident_coordinates(details)
+    unlocated = with_accident_id(details).select("id_acidente").distinct().join(points, "id_acidente", "left_anti")
     vectors = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
@@ -59,16 +69,12 @@ def hotspot_clusters(spark: SparkSession, source_dir: str, k: int = 25, seed: in
         assigned.join(F.broadcast(centres), "cluster")
         .groupBy("cluster", "center_lat", "center_lon")
         .agg(F.count(F.lit(1)).alias("accidents"), F.avg(distance).alias("mean_distance_km"))
+        .withColumn("unlocated", unlocated.agg(F.count(F.lit(1))).scalar())
     )
 
 
 # Categorical road, weather and time attributes of an accident.
 CATEGORICAL = ["uf", "tipo_pista", "tracado_via", "uso_solo", "condicao_metereologica", "fase_dia", "weekday", "hour_band"]
-# Vehicle kinds of the details feed whose presence is a feature.
-VEHICLE_KINDS = [
-    "Automóvel", "Motocicleta", "Caminhonete", "Caminhão", "Caminhão-trator", "Utilitário",
-    "Camioneta", "Ônibus", "Motoneta", "Bicicleta", "Micro-ônibus",
-]
 
 
 def accident_features(occurrences: DataFrame, details: DataFrame) -> DataFrame:
@@ -90,23 +96,22 @@ def accident_features(occurrences: DataFrame, details: DataFrame) -> DataFrame:
     vehicles = rows.groupBy("id_acidente").agg(
         F.count_distinct(F.when(has_vehicle, F.col("id_veiculo"))).cast("double").alias("vehicles"),
         F.count_distinct(F.when(F.col("tipo_envolvido") == "Pedestre", F.col("pesid"))).cast("double").alias("pedestrians"),
-        *[F.max((F.col("tipo_veiculo") == kind).cast("double")).alias(f"has_{i}") for i, kind in enumerate(VEHICLE_KINDS)],
+        F.collect_set("tipo_veiculo").alias("vehicle_kinds"),
     )
     features = cur.join(vehicles, "id_acidente", "left")
-    fills = {"vehicles": 0.0, "pedestrians": 0.0, **{f"has_{i}": 0.0 for i in range(len(VEHICLE_KINDS))}}
-    fills.update({c: "unknown" for c in CATEGORICAL})
-    return features.fillna(fills)
+    fills = {"vehicles": 0.0, "pedestrians": 0.0, **{c: "unknown" for c in CATEGORICAL}}
+    return features.fillna(fills).withColumn("vehicle_kinds", F.coalesce("vehicle_kinds", F.array().cast("array<string>")))
 
 
 def fatality_pipeline() -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
-    numeric = ["vehicles", "pedestrians", *[f"has_{i}" for i in range(len(VEHICLE_KINDS))]]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*encoded, *numeric], outputCol="features"),
+            CountVectorizer(inputCol="vehicle_kinds", outputCol="vehicle_kinds_vec"),
+            VectorAssembler(inputCols=[*encoded, "vehicle_kinds_vec", "vehicles", "pedestrians"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="fatal", maxIter=50, regParam=0.01),
         ]
     )
@@ -150,7 +155,11 @@ FORECAST_SCHEMA = StructType(
 
 
 def _fit_state():
-    """Executor function: least-squares trend plus month-of-year effects for one state's series."""
+    """Executor function: least-squares trend plus month-of-year effects for one state's series.
+
+    Effects are deviations from the state's mean; where the history is too
+    short to tell them apart, the smallest that fit are taken.
+    """
 
     def fit(pdf):
         import numpy as np
@@ -162,17 +171,10 @@ def _fit_state():
         y = pdf["accidents"].to_numpy(dtype=float)
         nxt = months.max() + pd.DateOffset(months=1)
         t_next = t.max() + 1.0
-        if len(y) >= 24:
-            cols = [np.ones_like(t), t] + [(months.dt.month == m).to_numpy(dtype=float) for m in range(2, 13)]
-            x = np.column_stack(cols)
-            beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-            row = [1.0, t_next] + [1.0 if nxt.month == m else 0.0 for m in range(2, 13)]
-            value = float(np.dot(beta, row))
-        elif len(y) >= 2:
-            slope, intercept = np.polyfit(t, y, 1)
-            value = float(intercept + slope * t_next)
-        else:
-            value = float(y.mean())
+        x = np.column_stack([t] + [(months.dt.month == m).to_numpy(dtype=float) for m in range(1, 13)])
+        effects, *_ = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)
+        following = np.array([t_next] + [float(nxt.month == m) for m in range(1, 13)])
+        value = float(y.mean() + (following - x.mean(axis=0)) @ effects)
         return pd.DataFrame(
             {"uf": [pdf["uf"].iloc[0]], "month": [nxt.date()], "forecast": [max(value, 0.0)], "history_months": [len(y)]}
         )
@@ -181,12 +183,12 @@ def _fit_state():
 
 
 def monthly_state_series(occurrences: DataFrame) -> DataFrame:
-    """Accidents per state and month, gap-free from each state's first to last month."""
+    """Accidents per state and month, gap-free from each state's first month to the feed's last."""
     cur = current_occurrences(occurrences).select(
         trimmed_upper("uf").alias("uf"), F.trunc(strict_date("data_inversa"), "month").alias("month")
     ).where(F.col("month").isNotNull() & F.col("uf").isNotNull())
     per = cur.groupBy("uf", "month").agg(F.count(F.lit(1)).alias("accidents"))
-    span = per.groupBy(F.col("uf").alias("s_uf")).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    span = per.groupBy(F.col("uf").alias("s_uf")).agg(F.min("month").alias("lo")).withColumn("hi", cur.agg(F.max("month")).scalar())
     months = span.select("s_uf", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("s_month"))
     return months.join(per, (F.col("s_uf") == per["uf"]) & (F.col("s_month") == per["month"]), "left").select(
         F.col("s_uf").alias("uf"), F.col("s_month").alias("month"), F.coalesce("accidents", F.lit(0)).alias("accidents")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions import lenient_int, strict_date, trimmed_upper
 from estrela.plans.feeds import DEATH, SERIOUS, latest_details, read_details
+from estrela.session import checkpoint
 
 
 def _valid_person() -> F.Column:
@@ -24,6 +25,13 @@ def _valid_vehicle() -> F.Column:
     return F.col("id_veiculo").isNotNull() & (F.col("id_veiculo") != "NA")
 
 
+def details_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person and vehicle columns of the latest details, kept for reports that use them several times."""
+    columns = ["id_acidente", "pesid", "id_veiculo", "estado_fisico", "tipo_envolvido", "sexo", "idade", "uf", "fase_dia"]
+    vehicle = ["tipo_veiculo", "ano_fabricacao_veiculo", "data_inversa"]
+    return checkpoint(latest_details(read_details(spark, source_dir)).select(*columns, *vehicle))
+
+
 def person_table(rows: DataFrame) -> DataFrame:
     """One row per person with its smallest state, role, sex, age text, state code and day phase."""
     return rows.where(_valid_person()).groupBy("id_acidente", "pesid").agg(
@@ -53,7 +61,7 @@ def occupants(rows: DataFrame, persons: DataFrame) -> DataFrame:
 
 def vehicle_type_involvement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vehicle kind: vehicles, accidents, occupants, and occupants killed or badly injured."""
-    rows = latest_details(read_details(spark, source_dir))
+    rows = details_once(spark, source_dir)
     vehicles = vehicle_table(rows)
     persons = person_table(rows)
     per_kind = vehicles.groupBy("tipo_veiculo").agg(
@@ -105,7 +113,7 @@ def pedestrian_casualties_by_phase(spark: SparkSession, source_dir: str) -> Data
 
 def vehicle_age_at_accident(spark: SparkSession, source_dir: str, max_age: int = 60) -> DataFrame:
     """Vehicles per kind and five-year age band at the accident, with the share having a death aboard."""
-    rows = latest_details(read_details(spark, source_dir))
+    rows = details_once(spark, source_dir)
     vehicles = vehicle_table(rows)
     persons = person_table(rows)
     fatal = (

@@ -174,17 +174,19 @@ def test_full_refresh_rerun_publishes_identical_tables(spark):
     assert first_counts == second_counts and first == second
 
 
-def test_star_query_reduces_the_fact_before_joining(spark):
+def test_star_query_aggregates_the_fact_once(spark):
     from estrela.plans import star_reports
     from estrela.plans.warehouse import build_all
 
     tables = build_all(spark, data_dir("sf0.001"))
     plan = star_reports.state_year_weather(tables)._jdf.queryExecution().optimizedPlan().toString()
-    # The first aggregate over the fact (by its keys) sits below every join.
-    lines = plan.splitlines()
-    first_join = min(i for i, line in enumerate(lines) if "Join" in line)
-    key_aggregate = max(i for i, line in enumerate(lines) if "Aggregate [id_" in line)
-    assert key_aggregate > first_join
+    assert plan.count("Aggregate [") == 1
+
+
+def test_forecast_gives_every_state_the_same_next_month(spark):
+    forecasts = models.accident_count_forecast(spark, data_dir("sf0.001")).collect()
+    assert len({r["uf"] for r in forecasts}) == len(forecasts) > 1
+    assert len({r["month"] for r in forecasts}) == 1
 
 
 def test_refresh_from_archives_builds_the_star_from_zips(spark):

@@ -216,15 +216,16 @@ def test_star_aggregate_filters_on_dimension_attributes(spark):
     assert sum(r["accidents"] for r in everything.collect()) == tables[FACT].count()
 
 
-def test_lookup_broadcasts_only_within_the_checked_size(spark):
+def test_lookup_broadcasts_only_within_the_size_threshold(spark):
     rows = spark.range(0, 50).select((F.col("id") % 7).cast("string").alias("a"))
     dim = spark.range(0, 7).select(F.col("id").cast("int").alias("k"), F.col("id").cast("string").alias("a"))
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before, plans = spark.conf.get(setting), {}
     try:
-        small = lookup_key(rows, dim, ["a"], "k", broadcast_rows=100)._jdf.queryExecution().executedPlan().toString()
-        large = lookup_key(rows, dim, ["a"], "k", broadcast_rows=3)._jdf.queryExecution().executedPlan().toString()
+        for threshold in ("10MB", "1"):
+            spark.conf.set(setting, threshold)
+            plans[threshold] = lookup_key(rows, dim, ["a"], "k")._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plans["10MB"]
+    assert "BroadcastHashJoin" not in plans["1"] and "SortMergeJoin" in plans["1"]
