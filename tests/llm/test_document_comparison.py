@@ -68,7 +68,8 @@ def test_repeated_passages(docs, rows):
     assert ordered(map(tuple, got)) == ordered(want)
 
 
-def test_near_duplicate_components(docs, rows):
+def near_duplicate_components(rows):
+    """(doc_id, size of the shingle set, component) of each row, from comparing all pairs."""
     sets = []
     for _, text in rows:
         words = (text or "").lower().split()
@@ -88,8 +89,37 @@ def test_near_duplicate_components(docs, rows):
     for i, (doc_id, _) in enumerate(rows):
         group = [rows[j][0] for j in range(len(rows)) if find(j) == find(i) and rows[j][0] is not None]
         want.append((doc_id, len(sets[i]), min(group, default=None)))
+    return want
+
+
+def check_components(docs, rows):
     got = near_dedup.near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect()
-    assert ordered(map(tuple, got)) == ordered(want)
+    assert ordered(map(tuple, got)) == ordered(near_duplicate_components(rows))
+
+
+def test_near_duplicate_components(docs, rows):
+    check_components(docs, rows)
+
+
+def test_near_duplicates_far_from_the_most_central_copy(spark):
+    """Invented family of one text: edited copies, copies of heavily edited copies, and ever shorter endings."""
+    rng = random.Random(11)
+
+    def edited(words, times):
+        words = list(words)
+        for _ in range(times):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
+        return words
+
+    base = [f"w{i}" for i in range(200)]
+    texts = [edited(base, rng.randrange(16)) for _ in range(120)]
+    for _ in range(6):
+        far = edited(base, 9)
+        texts += [far] + [edited(far, rng.randrange(5)) for _ in range(4)]
+    texts += [base[: 200 - 4 * i] for i in range(1, 16)] + [base[60 - 4 * i :] for i in range(4)] + [edited(base[:165], 1) for _ in range(5)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    check_components(spark.createDataFrame(rows, "doc_id long, text string"), rows)
 
 
 def test_benchmark_phrases(spark, docs, rows):
