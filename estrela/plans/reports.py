@@ -76,16 +76,15 @@ def top_causes_by_deaths(spark: SparkSession, source_dir: str, top: int = 10) ->
     rows = latest_details(read_details(spark, source_dir)).withColumn(
         "ano", F.year(strict_date("data_inversa"))
     ).where(F.col("ano").isNotNull())
-    deaths = (
-        rows.where((F.col("estado_fisico") == DEATH) & (F.col("pesid") != "NA"))
-        .groupBy("id_acidente", "ano")
-        .agg(F.count_distinct("pesid").alias("deaths"))
+    dead_person = F.when((F.col("estado_fisico") == DEATH) & (F.col("pesid") != "NA"), F.col("pesid"))
+    accidents = rows.groupBy("id_acidente", "ano").agg(
+        F.size(F.collect_set(dead_person)).alias("deaths"),
+        F.collect_set(F.struct("causa_acidente")).alias("causes"),  # in a struct, a NULL cause is kept
     )
-    causes = rows.select("id_acidente", "ano", "causa_acidente").distinct()
     per_cause = (
-        causes.join(deaths, ["id_acidente", "ano"], "left")
+        accidents.select("ano", "deaths", F.inline("causes"))
         .groupBy("ano", "causa_acidente")
-        .agg(F.count(F.lit(1)).alias("accidents"), F.coalesce(F.sum("deaths"), F.lit(0)).alias("mortos"))
+        .agg(F.count(F.lit(1)).alias("accidents"), F.sum("deaths").alias("mortos"))
     )
     w = Window.partitionBy("ano").orderBy(
         F.col("mortos").desc(), F.col("accidents").desc(), F.col("causa_acidente").asc_nulls_first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from table_rows import data_dir
-from estrela.plans import reports
+from estrela.plans import quality, reports
 
 
 def _plan(df) -> str:
@@ -28,3 +28,10 @@ def test_keyed_dedup_is_limited_before_the_shuffle(spark):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(id_acidente" in line]
     assert partial and exchanges and min(partial) > min(exchanges)
+
+
+def test_details_reports_scan_the_feed_once(spark):
+    source = data_dir("sf0.001")
+    assert _plan(reports.top_causes_by_deaths(spark, source)).count("FileScan parquet") == 1
+    # One scan of the occurrences, one of the details.
+    assert _plan(quality.casualty_reconciliation(spark, source)).count("FileScan parquet") == 2
