@@ -31,8 +31,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_dedup.near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
+    """One document of each group of near duplicates: texts that share at least 80 % of their five-word shingles.
+
+    Bands of five bins miss a pair at that limit about three times in a million.
+    """
+    found = near_dedup.near_duplicates(docs, similarity_percent=80, shingle_words=5, rows=5)
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 import pytest
 
 from estrela.llm import decontamination, exact_dedup, near_dedup, substring_dedup
@@ -122,6 +123,16 @@ def test_near_duplicates_far_from_the_most_central_copy(spark):
     check_components(spark.createDataFrame(rows, "doc_id long, text string"), rows)
 
 
+def test_corpus_loses_texts_that_share_four_fifths_of_their_five_word_shingles(spark):
+    """Invented texts: a longer copy (five-word similarity 0.83), and one with scattered edits (0.78)."""
+    base, other = [f"a{i}" for i in range(1000)], [f"b{i}" for i in range(1000)]
+    longer = base + [f"new{i}" for i in range(200)]
+    edited = [f"new{i}" if i % 40 == 20 else word for i, word in enumerate(other)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([base, longer, other, edited])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2, 3]
+
+
 def test_benchmark_phrases(spark, docs, rows):
     long = (rows[10][1] or "").split()
     items = [(1, " ".join(long[20:45])), (2, "ONE, two"), (3, None), (4, "absent words"), (None, "another text"), (11, " ".join(long[30:42]))]
