@@ -26,7 +26,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 NO_TEXT = frozenset(
-    "aside button canvas dialog footer form head header iframe nav noscript object script select style svg template textarea".split()
+    "aside button canvas dialog footer form head header iframe nav noscript object script select style svg template textarea title".split()
 )
 #: Words in class, id or role that mark page furniture.
 FURNITURE = frozenset(
@@ -35,6 +35,29 @@ FURNITURE = frozenset(
 )
 MARKED = frozenset({"article", "main"})
 
+#: Elements that can stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Elements before which an open paragraph ends.
+AFTER_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp".split()
+)
+_BOX = frozenset("button caption html marquee object table td template th".split())
+_TABLE = frozenset({"html", "table", "template"})
+#: Elements that an open list item reaches around, so that an item within them doesn't end it.
+_ITEM = _BOX | frozenset(
+    "article aside blockquote body center details dialog dir dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup "
+    "listing main menu nav ol pre search section select summary tbody tfoot thead tr ul".split()
+)
+#: Start tag -> the open elements that it ends without an end tag, and the elements in which these are not looked for.
+IMPLIED_ENDS = {
+    "li": (frozenset({"li"}), _ITEM),
+    **dict.fromkeys(("dd", "dt"), (frozenset({"dd", "dt"}), _ITEM)),
+    **dict.fromkeys(("td", "th"), (frozenset("caption colgroup td th".split()), _TABLE)),
+    "tr": (frozenset("caption colgroup td th tr".split()), _TABLE),
+    **dict.fromkeys(("colgroup", "tbody", "tfoot", "thead"), (frozenset("caption colgroup tbody td tfoot th thead tr".split()), _TABLE)),
+}
+
 BLOCKS = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -62,11 +85,31 @@ class _Blocks(HTMLParser):
             self.blocks.append((bool(self.open) and self.open[-1][2], text))
         self.parts = []
 
+    def end_open(self, ended: frozenset[str], stops: frozenset[str]) -> None:
+        """Close the outermost open element of ``ended`` that lies in no inner one of ``stops``, with all it holds."""
+        cut = len(self.open)
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                cut = i
+            elif self.open[i][0] in stops:
+                break
+        del self.open[cut:]
+
+    def end_implied(self, tag: str) -> None:
+        """Close what HTML ends before ``tag`` without an end tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
+        if tag in IMPLIED_ENDS:
+            self.end_open(*IMPLIED_ENDS[tag])
+        if tag in AFTER_PARAGRAPH:
+            self.end_open(frozenset({"p"}), _BOX)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
             self.parts.append(" ")
+        self.end_implied(tag)
         if tag in VOID:
             return
         _, dropped, marked = self.open[-1] if self.open else ("", False, False)
@@ -88,6 +131,8 @@ class _Blocks(HTMLParser):
                 return  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
 

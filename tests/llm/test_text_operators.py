@@ -91,6 +91,23 @@ def test_marked_article_and_neighbour_differencing(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article><p class="notice">Note<p>Body</article>', "Body"),
+        ('<article><p class="notice"><b>Note<div>Body</div></p>End</article>', "Body\nEnd"),
+        ('<article><ul><li class="promo"><p>Buy<ul><li>now</ul><li>Body</ul></article>', "Body"),
+        ('<article><dl><dt class="ad">Buy<dd>Body<dt>End</dl></article>', "Body\nEnd"),
+        ('<article><table><caption class="ad">Buy<tr><td class="ad">now<td>Body<tr><td>End</table></article>', "Body\nEnd"),
+        ('<article><div class="ad"><p>Buy<p>now</div><p>Body</article>', "Body"),
+        ("<html><head><title>Title</title><body><article>Body</article>", "Body"),
+    ],
+)
+def test_furniture_ends_where_html_implies_its_end_tag(html, text):
+    # Made-up pages that leave out end tags.
+    assert html_text.page_blocks(html) == (text, [])
+
+
 def test_personal_data_patterns_and_repeats():
     # Invented addresses and numbers.
     text = "mail a.b@x.example, 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111, call +1 (555) 010-9999."
