@@ -3,7 +3,7 @@
 Pages are split into blocks of text.  Blocks in menus, headers, footers,
 sidebars, notices, adverts, forms and comments go.  If the page marks an
 article, that is the text.  Otherwise the page is compared with its nearest
-neighbour by URL on the same host: both are aligned by their longest common
+neighbour by URL on the same host that has other lines: both are aligned by their longest common
 subsequence of lines, and the shared lines, which a site repeats from page to
 page, are deleted.
 """
@@ -174,7 +174,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Per page (page_id, url, text): blocks in page order, one line each; empty where nothing is left.
 
     A null html has no text.  Pages without a host have no neighbours, and a
-    host's only page keeps all its lines.  Rows with a null or repeated
+    host's only page keeps all its lines, as do its copies.  Rows with a null or repeated
     ``page_id`` are pages like any other.
     """
 
@@ -190,22 +190,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 64):
             texts = ["\n".join(unshared_lines(a, b)) for a, b in zip(part["lines"].to_pylist(), part["near"].to_pylist())]
-            yield pa.RecordBatch.from_pydict({"page_id": part["page_id"], "url": part["url"], "text": pa.array(texts, pa.string())})
+            yield pa.RecordBatch.from_pydict({"host": part["host"], "key": part["key"], "text": pa.array(texts, pa.string())})
 
     source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     parsed = stored(source.mapInArrow(parse, BLOCKS_DDL), "page-blocks")
     marked = parsed.where("article IS NOT NULL").select("page_id", "url", F.col("article").alias("text"))
-    unmarked = parsed.where("article IS NULL").drop("article").withColumn("row", F.monotonically_increasing_id())
-    before = with_previous(unmarked, "host", [F.col("path"), F.col("url"), F.col("page_id"), F.col("row")], ["lines"])
-    paired = with_previous(
-        before.drop("has_previous"),
-        "host",
-        [F.col("path").desc(), F.col("url").desc(), F.col("page_id").desc(), F.col("row").desc()],
-        ["lines"],
-        prefix="next_",
-    )
-    near = F.when(F.col("host").isNotNull(), F.coalesce("prev_lines", "next_lines"))
-    return marked.unionByName(paired.select("page_id", "url", "lines", near.alias("near")).mapInArrow(differ, "page_id long, url string, text string"))
+    # Copies share all their lines, so pages with equal lines stand as one, where the first of them stands.
+    key = F.when(F.col("host").isNotNull() & (F.size("lines") > 0), F.sha2(F.array_join("lines", "\n"), 256))
+    unmarked = parsed.where("article IS NULL").withColumn("key", key)
+    first = F.min(F.struct("path", "url", "page_id")).alias("first")
+    groups = unmarked.where("key IS NOT NULL").groupBy("host", "key").agg(first, F.any_value("lines").alias("lines"))
+    before = with_previous(groups, "host", [F.col("first"), F.col("key")], ["lines"])
+    paired = with_previous(before.drop("has_previous"), "host", [F.col("first").desc(), F.col("key").desc()], ["lines"], prefix="next_")
+    near = F.coalesce("prev_lines", "next_lines").alias("near")
+    differed = stored(paired.select("host", "key", "lines", near).mapInArrow(differ, "host string, key string, text string"), "group-texts")
+    compared = unmarked.where("key IS NOT NULL").select("page_id", "url", "host", "key").join(differed, ["host", "key"])
+    alone = unmarked.where("key IS NULL").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
+    return marked.unionByName(alone).unionByName(compared.select("page_id", "url", "text"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

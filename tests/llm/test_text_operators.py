@@ -91,6 +91,18 @@ def test_marked_article_and_neighbour_differencing(spark):
     }
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up site: copies under other query strings and paths, and a page without text between them.
+    page = "<div>Top line</div><p>{}</p><div>Bottom line</div>"
+    urls = ["a?x=1", "a?x=2", "a?x=3", "b", "c", "c?x=1", "d", "e"]
+    texts = ["first", "first", "first", None, "second", "second", "first", "third"]
+    rows = [(i, f"http://a.example/{u}", t and page.format(t)) for i, (u, t) in enumerate(zip(urls, texts))]
+    rows += [(10 + i, f"http://b.example/?x={i}", page.format("only text")) for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    assert got == {i: t or "" for i, t in enumerate(texts)} | dict.fromkeys((10, 11), "Top line\nonly text\nBottom line")
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
