@@ -32,6 +32,7 @@ def assign_surrogate_key(
     key_name: str,
     *,
     partitions: int | None = None,
+    key_type: str = "int",
 ) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..N by ``order`` (strings: ascending, NULLs first).
 
@@ -57,7 +58,7 @@ def assign_surrogate_key(
     )
     in_part = F.col("__pos") - F.shiftleft(F.col("__part"), _POSITION_BITS)
     numbered = with_part.join(F.broadcast(offsets), "__part").withColumn(
-        key_name, (F.col("__offset") + in_part + F.lit(1)).cast("int")
+        key_name, (F.col("__offset") + in_part + F.lit(1)).cast(key_type)
     )
     return numbered.select(key_name, *[c for c in df.columns])
 
