@@ -63,6 +63,11 @@ def assign_surrogate_key(
     return numbered.select(key_name, *[c for c in df.columns])
 
 
+def matches(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a row of ``left`` equals one of ``right`` in the ``on`` columns, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in on])
+
+
 def lookup_key(
     rows: DataFrame,
     dim: DataFrame,

@@ -2,14 +2,13 @@
 
 The occurrences feed republishes accidents with revised counts.  These
 jobs keep one current row per accident, list what changed between
-publications, and extend dimensions and the fact with new publications
+publications, and extend the location dimension with new publications
 without renumbering what earlier runs published.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +24,9 @@ from estrela.functions import (
     utc_date,
     weekday_name,
 )
-from estrela.operators.keys import assign_surrogate_key
 from estrela.operators.sequence import with_previous
 from estrela.plans.feeds import (
     LOCATION_COLUMNS,
-    WEATHER_COLUMNS as WEATHER,
     MEASURES,
     OCCURRENCE_COLUMNS,
     current_occurrences,
@@ -38,15 +35,9 @@ from estrela.plans.feeds import (
     read_occurrences,
     with_accident_id,
 )
-from estrela.plans.warehouse import (
-    LookupDimensions,
-    dim_calendario,
-    dim_clima,
-    dim_localizacao,
-    fact_acidentes,
-    silver_path,
-)
-from estrela.session import checkpoint, layer_path
+from estrela.plans.publications import new_keys
+from estrela.plans.warehouse import dim_localizacao, silver_path
+from estrela.session import checkpoint
 from estrela.sources.tables import materialize
 
 # Default cut between the "earlier run" and the "new publications" of the incremental jobs.
@@ -166,95 +157,15 @@ def extend_locations(details: DataFrame, cutoff: datetime) -> DataFrame:
     cutoff get M+1.. in attribute order.  Adds ``first_seen``.
     """
     before = checkpoint(dim_localizacao(details.where(F.col("publicado_em") < _cutoff_column(cutoff))))
-    known = before.count()
-    everything = details.select(*parsed_location()).distinct()
-    match = reduce(lambda a, b: a & b, [everything[c].eqNullSafe(before[c]) for c in LOCATION_COLUMNS])
-    new = everything.join(before, match, "left_anti")
-    numbered_new = assign_surrogate_key(new, LOCATION_COLUMNS, "id_localizacao").withColumn(
-        "id_localizacao", (F.col("id_localizacao") + F.lit(known)).cast("int")
-    )
-    return before.withColumn("first_seen", F.lit("before")).unionByName(
-        numbered_new.withColumn("first_seen", F.lit("after"))
-    )
+    after = new_keys(before, details.select(*parsed_location()).distinct(), "id_localizacao", LOCATION_COLUMNS)
+    return before.withColumn("first_seen", F.lit("before")).unionByName(after.withColumn("first_seen", F.lit("after")))
 
 
 def dim_localizacao_incremental(
     spark: SparkSession, source_dir: str, root: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Extend the location dimension with later publications without renumbering existing locations."""
-    table = materialize(extend_locations(read_details(spark, source_dir), cutoff), silver_path(spark, "dim_localizacao", root))
-    return table.select("id_localizacao", "municipio", "uf", "br", "km", "latitude", "longitude", "first_seen")
-
-
-def _extend_by_key(before: DataFrame, everything: DataFrame, attrs: list[str], key: str) -> DataFrame:
-    """Keep ``before``'s ids and number rows of ``everything`` not in it after them."""
-    known = before.count()
-    match = reduce(lambda a, b: a & b, [everything[c].eqNullSafe(before[c]) for c in attrs])
-    new = everything.join(before.select(*attrs), match, "left_anti")
-    added = assign_surrogate_key(new, attrs, key).withColumn(key, (F.col(key) + F.lit(known)).cast("int"))
-    return before.select(key, *attrs).unionByName(added.select(key, *attrs))
-
-
-def incremental_fact_refresh(
-    spark: SparkSession, source_dir: str, root: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Refresh the fact with only the publications at or after ``cutoff``, keeping keys stable.
-
-    The fact of the earlier run (publications before ``cutoff``) is built
-    first with its dimensions.  The refresh extends location, weather and
-    calendar without renumbering, recomputes fact rows only for accidents
-    that appear in the new publications (revisions replace their earlier
-    rows; new accidents are inserted) and keeps every other row as it was.
-    Written to silver as ``fact_acidentes_incremental``, with the extended
-    dimensions under ``silver/incremental``.
-    """
-    occ = read_occurrences(spark, source_dir)
-    det = read_details(spark, source_dir)
-    cut = _cutoff_column(cutoff)
-    old_occ, old_det = occ.where(F.col("publicado_em") < cut), det.where(F.col("publicado_em") < cut)
-
-    # The earlier run: dimensions and fact over publications before the cutoff.
-    old_dims = LookupDimensions(
-        localizacao=checkpoint(dim_localizacao(old_det)),
-        clima=checkpoint(dim_clima(old_det)),
-        calendario=checkpoint(dim_calendario(old_det)),
-    )
-    old_fact = materialize(fact_acidentes(old_occ, old_det, old_dims), layer_path(spark, "silver", "fact_acidentes_anterior", root))
-
-    # The refresh: dimensions extended, never renumbered.
-    loc_attrs = LOCATION_COLUMNS
-    # Extended dimensions are written, so the next refresh continues from their ids.
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, layer_path(spark, "silver", f"incremental/{name}", root))
-
-    localizacao = keep(
-        _extend_by_key(old_dims.localizacao, det.select(*parsed_location()).distinct(), loc_attrs, "id_localizacao"),
-        "dim_localizacao",
-    )
-    clima = keep(
-        _extend_by_key(old_dims.clima, det.select(*WEATHER).distinct(), WEATHER, "id_clima"),
-        "dim_clima",
-    )
-    new_dates = det.select(strict_date("data_inversa").alias("data_acidente")).where(F.col("data_acidente").isNotNull()).distinct()
-    cal_keys = _extend_by_key(old_dims.calendario.select("id_calendario", "data_acidente"), new_dates, ["data_acidente"], "id_calendario")
-    weekday = det.select(strict_date("data_inversa").alias("data_acidente"), "dia_semana").where(F.col("data_acidente").isNotNull()).groupBy("data_acidente").agg(F.min("dia_semana").alias("dia_semana"))
-    calendario = keep(
-        cal_keys.join(weekday, "data_acidente")
-        .select("id_calendario", "data_acidente", "dia_semana")
-        .withColumns(calendar_attributes(F.col("data_acidente"))),
-        "dim_calendario",
-    )
-
-    touched = (
-        with_accident_id(occ.where(F.col("publicado_em") >= cut)).select("id_acidente")
-        .unionByName(with_accident_id(det.where(F.col("publicado_em") >= cut)).select("id_acidente"))
-        .distinct()
-    )
-    occ_t = with_accident_id(occ).join(touched, "id_acidente", "left_semi").drop("id_acidente")
-    det_t = with_accident_id(det).join(touched, "id_acidente", "left_semi").drop("id_acidente")
-    refreshed = fact_acidentes(occ_t, det_t, LookupDimensions(localizacao, clima, calendario))
-    kept = old_fact.join(touched, "id_acidente", "left_anti")
-    return materialize(kept.unionByName(refreshed), layer_path(spark, "silver", "fact_acidentes_incremental", root))
+    return materialize(extend_locations(read_details(spark, source_dir), cutoff), silver_path(spark, "dim_localizacao", root))
 
 
 def location_growth_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

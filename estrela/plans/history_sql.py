@@ -70,9 +70,9 @@ a AS (SELECT DISTINCT {_PARSED} FROM acidentes_pessoas),
 n AS (SELECT * FROM a EXCEPT SELECT * FROM b),
 nb AS (SELECT CAST(row_number() OVER (ORDER BY {_NULLS_FIRST}) AS INTEGER) AS id_localizacao, *, 'before' AS first_seen FROM b),
 nn AS (SELECT CAST(row_number() OVER (ORDER BY {_NULLS_FIRST}) + (SELECT count(*) FROM b) AS INTEGER) AS id_localizacao, *, 'after' AS first_seen FROM n)
-SELECT id_localizacao, municipio, uf, br, km, latitude, longitude, first_seen FROM nb
+SELECT * FROM nb
 UNION ALL
-SELECT id_localizacao, municipio, uf, br, km, latitude, longitude, first_seen FROM nn
+SELECT * FROM nn
 """
 
 _TABLE_SQL = {

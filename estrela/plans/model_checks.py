@@ -2,8 +2,8 @@
 
 The model declares each table's primary key, its required columns, text
 lengths and decimal ranges, and five fact-to-dimension relationships, of
-which person and vehicle are zero-or-one per fact.  Each job builds the
-six silver tables from the landed feeds and runs one family of checks.
+which person and vehicle are zero-or-one per fact.  Each job opens the
+six stored silver tables and runs one family of checks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from estrela.operators.checks import (
     check_not_null,
     check_primary_key,
 )
-from estrela.plans.warehouse import FACT, FACT_COLUMNS, PRIMARY_KEYS, TABLES, build_all
+from estrela.plans.warehouse import FACT, FACT_COLUMNS, PRIMARY_KEYS, TABLES, stored_warehouse
 
 # Required (NOT NULL) columns per table.
 REQUIRED = {
@@ -96,27 +96,27 @@ def cardinality_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Repeated or NULL primary keys in the six built tables (empty when built correctly)."""
-    return primary_key_violations(build_all(spark, source_dir, root))
+    return primary_key_violations(stored_warehouse(spark, source_dir, root))
 
 
 def check_not_null_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """NULL counts of every required column of the six built tables."""
-    return not_null_counts(build_all(spark, source_dir, root))
+    return not_null_counts(stored_warehouse(spark, source_dir, root))
 
 
 def check_declared_types_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Values of the built tables beyond the declared text lengths and decimal ranges."""
-    return declared_type_violations(build_all(spark, source_dir, root))
+    return declared_type_violations(stored_warehouse(spark, source_dir, root))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Fact keys that point to no dimension row, per relationship."""
-    return foreign_key_orphans(build_all(spark, source_dir, root))
+    return foreign_key_orphans(stored_warehouse(spark, source_dir, root))
 
 
 def check_cardinality_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Persons and vehicles that more than one fact row points to."""
-    return cardinality_violations(build_all(spark, source_dir, root))
+    return cardinality_violations(stored_warehouse(spark, source_dir, root))
 
 
 
@@ -128,7 +128,7 @@ def model_check_summary(spark: SparkSession, source_dir: str, root: str | None =
     count orphan fact rows; cardinality counts persons and vehicles used
     by more than one fact.  A clean warehouse reports zeros throughout.
     """
-    tables = build_all(spark, source_dir, root)
+    tables = stored_warehouse(spark, source_dir, root)
     parts = [
         check_summary(primary_key_violations(tables), "primary_key", F.col("table_name"), F.col("n")),
         check_summary(not_null_counts(tables), "not_null", F.col("table_name"), F.col("nulls")),

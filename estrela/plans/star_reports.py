@@ -1,8 +1,8 @@
 """Reports over the built star schema.
 
-Each job builds (or reuses) the silver tables and aggregates the fact
-through ``estrela.operators.star``: the fact is reduced by dimension keys
-first, then joined only to the dimensions a report names.
+Each job opens the stored silver tables, which are built first if the landed
+feeds have changed.  ``estrela.operators.star`` joins the fact only to the
+dimensions a report names and aggregates it.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.operators.star import Dimension, star_aggregate
-from estrela.plans.feeds import read_details, read_occurrences
-from estrela.plans.warehouse import FACT, build_warehouse, write_fact_with_lookups
+from estrela.plans.warehouse import FACT, stored_warehouse
 
 
 def star_dimensions(tables: dict[str, DataFrame]) -> dict[str, Dimension]:
@@ -47,10 +46,8 @@ def state_year_weather(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def flagship_state_year_weather(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Build fact, location, weather and calendar from the landed feeds; aggregate by state, year, weather."""
-    return state_year_weather(
-        write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
-    )
+    """Accidents, deaths and injuries by state, year and weather."""
+    return state_year_weather(stored_warehouse(spark, source_dir, root))
 
 
 def star_query(
@@ -61,12 +58,12 @@ def star_query(
     where: Column | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Build the warehouse and aggregate chosen measures by chosen attributes.
+    """Aggregate chosen measures by chosen attributes.
 
     The default asks for deaths and serious injuries by state, year and
     the representative person's sex; ``where`` filters on attributes.
     """
-    tables = build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    tables = stored_warehouse(spark, source_dir, root)
     return star_aggregate(tables[FACT], star_dimensions(tables), by=list(by), measures=list(measures), where=where)
 
 
@@ -76,13 +73,13 @@ def fact_deaths_by_representative_sex(spark: SparkSession, source_dir: str, root
     All deaths of an accident count under one person's sex, so this
     describes the star schema's representative, not the victims.
     """
-    tables = build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    tables = stored_warehouse(spark, source_dir, root)
     return star_aggregate(tables[FACT], star_dimensions(tables), by=["sexo"], measures=["mortos"])
 
 
 def preview_first_rows(spark: SparkSession, source_dir: str, root: str | None = None, n: int = 5) -> DataFrame:
     """The ``n`` fact rows with the smallest accident ids, ascending: a checkable preview."""
-    fact = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
+    fact = stored_warehouse(spark, source_dir, root)[FACT]
     return (
         fact.orderBy(F.col("id_acidente").asc())
         .limit(n)
@@ -96,13 +93,13 @@ def deaths_by_vehicle_kind_star(spark: SparkSession, source_dir: str, root: str
     Set beside the per-vehicle counts of the details feed, it shows how far
     the one-vehicle-per-fact star schema shifts totals between kinds.
     """
-    tables = build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    tables = stored_warehouse(spark, source_dir, root)
     return star_aggregate(tables[FACT], star_dimensions(tables), by=["tipo_veiculo"], measures=["mortos", "feridos_graves"])
 
 
 def accidents_by_week_of_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Accidents and deaths per month and week of the month (weeks turn on Saturday), through the calendar."""
-    tables = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
+    tables = stored_warehouse(spark, source_dir, root)
     return star_aggregate(tables[FACT], star_dimensions(tables), by=["mes", "semana_do_mes"], measures=["mortos"])
 
 
@@ -116,7 +113,7 @@ def fact_key_coverage(spark: SparkSession, source_dir: str, root: str | None = N
     A warehouse-health view: falling coverage points at accidents without
     details, missing attributes or unparsable ids in a year's extracts.
     """
-    fact = write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
+    fact = stored_warehouse(spark, source_dir, root)[FACT]
     return fact.groupBy(F.year("data_acidente").alias("ano")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[(F.count(k) / F.count(F.lit(1))).alias(f"{k}_share") for k in FACT_KEYS],

@@ -3,7 +3,8 @@
 Builders are pure DataFrame functions (feeds in, table out).  The jobs at
 the bottom read the landed feeds from a folder, build, and replace the
 silver tables under the warehouse root, returning each table read back
-from storage.
+from storage.  Later jobs open the stored tables: ``stored_warehouse``
+builds them only if the feeds have changed since.
 
 Build order and plan shape
 --------------------------
@@ -21,15 +22,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.functions import calendar_attributes, lenient_int, strict_date
 from estrela.operators.dedup import asc_last, first_per_key
 from estrela.operators.keys import assign_surrogate_key, lookup_key
 from estrela.plans.feeds import (
+    DETAILS,
     LOCATION_COLUMNS,
     MEASURES,
+    OCCURRENCES,
     WEATHER_COLUMNS,
     current_occurrences,
     parsed_location,
@@ -37,12 +40,14 @@ from estrela.plans.feeds import (
     read_occurrences,
     with_accident_id,
 )
-from estrela.session import layer_path
-from estrela.sources.tables import materialize
+from estrela.session import layer_path, run_token
+from estrela.sources.tables import current_version, files_stamp, materialize, open_table, record_version
 
 DIMENSIONS = ["dim_veiculos", "dim_envolvidos", "dim_localizacao", "dim_clima", "dim_calendario"]
 FACT = "fact_acidentes"
 TABLES = [*DIMENSIONS, FACT]
+# Where complete builds of the six tables are recorded.
+BUILDS = "warehouse"
 
 # Declared primary key of each table.
 PRIMARY_KEYS = {
@@ -153,14 +158,15 @@ class LookupDimensions:
     calendario: DataFrame
 
 
-def representative_details(details: DataFrame) -> DataFrame:
-    """One detail row per accident, with parsed ids, date, weather and location.
+def representative_order() -> list[Column]:
+    """The order in which an accident's representative detail row comes first."""
+    ties = ["id_envolvido", "id_veiculo", "data_acidente", *WEATHER_COLUMNS, *LOCATION_COLUMNS]
+    return [F.col("publicado_em").desc_nulls_last(), *asc_last(*ties)]
 
-    Among the rows of the accident's latest publication, the first by
-    person id, vehicle id, date, day phase, weather and the 13 location
-    columns, ascending, NULLs last.  All five keys come from this one row.
-    """
-    rows = with_accident_id(details).select(
+
+def detail_candidates(details: DataFrame) -> DataFrame:
+    """Detail rows with parsed ids, date, weather and location, of which each accident gets one."""
+    return with_accident_id(details).select(
         "id_acidente",
         "publicado_em",
         lenient_int("pesid").alias("id_envolvido"),
@@ -169,11 +175,16 @@ def representative_details(details: DataFrame) -> DataFrame:
         *WEATHER_COLUMNS,
         *parsed_location(),
     )
-    order = [
-        F.col("publicado_em").desc_nulls_last(),
-        *asc_last("id_envolvido", "id_veiculo", "data_acidente", *WEATHER_COLUMNS, *LOCATION_COLUMNS),
-    ]
-    return first_per_key(rows, ["id_acidente"], order).drop("publicado_em")
+
+
+def representative_details(details: DataFrame) -> DataFrame:
+    """One detail row per accident, with parsed ids, date, weather and location.
+
+    Among the rows of the accident's latest publication, the first by
+    person id, vehicle id, date, day phase, weather and the 13 location
+    columns, ascending, NULLs last.  All five keys come from this one row.
+    """
+    return first_per_key(detail_candidates(details), ["id_acidente"], representative_order()).drop("publicado_em")
 
 
 def accident_bridge(details: DataFrame, dims: LookupDimensions, *, null_safe: bool = True) -> DataFrame:
@@ -185,6 +196,21 @@ def accident_bridge(details: DataFrame, dims: LookupDimensions, *, null_safe: bo
     return rep.select("id_acidente", "id_envolvido", "id_veiculo", "id_calendario", "id_clima", "id_localizacao")
 
 
+def fact_rows(current: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Facts of ``current`` occurrence rows, whose five keys come from ``bridge``."""
+    facts = current.select(
+        "id_acidente",
+        strict_date("data_inversa").alias("data_acidente"),
+        F.col("horario").alias("hora_acidente"),
+        "causa_acidente",
+        "tipo_acidente",
+        "classificacao_acidente",
+        *[lenient_int(m).alias(m) for m in MEASURES],
+    )
+    keys = bridge.select("id_acidente", "id_envolvido", "id_veiculo", "id_calendario", "id_clima", "id_localizacao")
+    return facts.join(keys, "id_acidente", "left").select(*FACT_COLUMNS)
+
+
 def fact_acidentes(
     occurrences: DataFrame, details: DataFrame, dims: LookupDimensions, *, null_safe: bool = True
 ) -> DataFrame:
@@ -194,17 +220,7 @@ def fact_acidentes(
     occurrence are not in the fact.  Measures are lenient ints; the date
     parses as ``yyyy-MM-dd`` (else NULL); the time of day is copied.
     """
-    cur = current_occurrences(occurrences).select(
-        "id_acidente",
-        strict_date("data_inversa").alias("data_acidente"),
-        F.col("horario").alias("hora_acidente"),
-        "causa_acidente",
-        "tipo_acidente",
-        "classificacao_acidente",
-        *[lenient_int(m).alias(m) for m in MEASURES],
-    )
-    bridge = accident_bridge(details, dims, null_safe=null_safe)
-    return cur.join(bridge, "id_acidente", "left").select(*FACT_COLUMNS)
+    return fact_rows(current_occurrences(occurrences), accident_bridge(details, dims, null_safe=null_safe))
 
 
 # --------------------------------------------------------------------------
@@ -251,15 +267,44 @@ def write_fact_with_lookups(
 
 
 def build_warehouse(
-    spark: SparkSession, occurrences: DataFrame, details: DataFrame, root: str | None = None
+    spark: SparkSession, occurrences: DataFrame, details: DataFrame, root: str | None = None, *, source: str | None = None
 ) -> dict[str, DataFrame]:
-    """Build all six tables in dependency order (dimensions, then the fact) and read them back."""
-    tables = {name: write_dimension(spark, details, name, root) for name in DIMENSIONS}
+    """Build all six tables in dependency order (dimensions, then the fact) and read them back.
+
+    The build is recorded once all six are complete, with ``source``, which
+    tells what it was made from: ``open_warehouse`` never mixes two builds.
+    """
+    run = run_token()
+    tables = {name: materialize(BUILDERS[name](details), silver_path(spark, name, root), run=run) for name in DIMENSIONS}
     dims = LookupDimensions(tables["dim_localizacao"], tables["dim_clima"], tables["dim_calendario"])
-    tables[FACT] = materialize(fact_acidentes(occurrences, details, dims), silver_path(spark, FACT, root))
+    tables[FACT] = materialize(fact_acidentes(occurrences, details, dims), silver_path(spark, FACT, root), run=run)
+    record_version(spark, silver_path(spark, BUILDS, root), run, source=source)
     return tables
 
 
+def feeds_stamp(spark: SparkSession, source_dir: str) -> str:
+    """A text that stays the same until a file of the two landed feeds changes."""
+    return files_stamp(spark, *[f"{source_dir.rstrip('/')}/{feed}.parquet" for feed in (OCCURRENCES, DETAILS)])
+
+
+def open_warehouse(spark: SparkSession, root: str | None = None, run: str | None = None) -> dict[str, DataFrame]:
+    """The six tables of the last complete build, or of build ``run``, from storage alone."""
+    if run is None:
+        build = current_version(spark, silver_path(spark, BUILDS, root))
+        if build is None:
+            raise ValueError("no warehouse has been built under this root")
+        run = build["run"]
+    return {name: open_table(spark, silver_path(spark, name, root), run) for name in TABLES}
+
+
+def stored_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The six tables for the landed feeds: opened if the last build was made from the same files, else built."""
+    stamp, build = feeds_stamp(spark, source_dir), current_version(spark, silver_path(spark, BUILDS, root))
+    if build is not None and build["source"] == stamp:
+        return open_warehouse(spark, root, build["run"])
+    return build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root, source=stamp)
+
+
 def build_dim_veiculos(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Vehicle dimension from the landed details feed, written to silver."""
     return write_dimension(spark, read_details(spark, source_dir), "dim_veiculos", root)
@@ -290,11 +335,6 @@ def build_fact_acidentes(spark: SparkSession, source_dir: str, root: str | None
     return write_fact_with_lookups(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)[FACT]
 
 
-def build_all(spark: SparkSession, source_dir: str, root: str | None = None) -> dict[str, DataFrame]:
-    """All six silver tables from the landed feeds."""
-    return build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root)
-
-
 def build_accident_bridge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Representative detail row per accident with its keys, looked up in freshly built dimensions."""
     details = read_details(spark, source_dir)

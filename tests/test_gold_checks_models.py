@@ -148,7 +148,7 @@ def test_hotspots_cover_every_located_accident(spark):
 
 
 def test_incremental_refresh_matches_full_build_up_to_key_numbers(spark):
-    from estrela.plans.history import incremental_fact_refresh
+    from estrela.plans.publications import incremental_fact_refresh
     from estrela.plans.warehouse import build_fact_acidentes
 
     folder = data_dir("odd")

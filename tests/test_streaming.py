@@ -14,7 +14,8 @@ from estrela.plans.feeds import current_with_dates
 from estrela.plans.history import latest_versions
 from estrela.plans.ingest import bronze_load_details
 from estrela.streaming.archives import stream_archives
-from estrela.streaming.occurrences import stream_current_occurrences, stream_daily_counts
+from estrela.streaming.occurrences import stream_daily_counts
+from estrela.streaming.publications import stream_current_occurrences
 
 
 def _split(spark, table: str, folder: str, files: int, order: str) -> None:
@@ -42,7 +43,7 @@ def test_stream_upsert_equals_batch(spark, scratch, files, per_trigger, compact)
     folder = tempfile.mkdtemp(prefix="pubs-", dir=scratch)
     _split(spark, "acidentes_ocorrencias", folder, files, "publicado_em")
     root = tempfile.mkdtemp(prefix="root-", dir=scratch)
-    current = stream_current_occurrences(spark, folder, root, max_files_per_trigger=per_trigger, compact_every=compact)
+    current = stream_current_occurrences(spark, folder, root, max_files_per_trigger=per_trigger, merge_every=compact)
     got = current.select("id_acidente", "id", "mortos", "arquivo", "publicado_em", "versions")
     assert rows_of(got) == rows_of(_batch_current(spark))
 
