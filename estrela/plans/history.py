@@ -24,6 +24,7 @@ from estrela.functions import (
     utc_date,
     weekday_name,
 )
+from estrela.operators.dedup import first_per_key
 from estrela.operators.sequence import with_previous
 from estrela.plans.feeds import (
     LOCATION_COLUMNS,
@@ -187,3 +188,48 @@ def location_growth_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     # One row per month: a short series, so the running sum needs no partitioning.
     running = F.sum("new_locations").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
     return per_month.select("month", "new_locations", running.cast("bigint").alias("total_locations"))
+
+
+def figures_by_known_month(occurrences: DataFrame) -> DataFrame:
+    """Accidents and deaths per accident month as they were known at the end of each publication month.
+
+    A revision takes an accident's old values out of their month and adds the
+    new ones to theirs.  Running sums of these changes give the figures, so
+    no accident is repeated for the months in which it didn't change.
+    """
+    month = lambda day: F.trunc(day, "month")
+    rows = with_accident_id(occurrences).select(
+        "id_acidente",
+        *["publicado_em", "arquivo", "id"],
+        month(utc_date("publicado_em")).alias("known_month"),
+        month(strict_date("data_inversa")).alias("accident_month"),
+        F.coalesce(lenient_int("mortos"), F.lit(0)).cast("long").alias("mortos"),
+    )
+    latest = [F.col(c).desc_nulls_last() for c in ("publicado_em", "arquivo", "id")]
+    states = first_per_key(rows, ["id_acidente", "known_month"], latest)
+    # One row per publication month of an accident, so no window holds more.
+    before = F.lag(F.struct("accident_month", "mortos")).over(Window.partitionBy("id_acidente").orderBy("known_month"))
+    added = F.struct("accident_month", F.lit(1).alias("accidents"), "mortos")
+    taken = F.struct("before.accident_month", F.lit(-1).alias("accidents"), (-F.col("before.mortos")).alias("mortos"))
+    changes = states.withColumn("before", before).select("known_month", F.explode(F.array(added, taken)).alias("change"))
+    sums = [F.sum(f"change.{c}").alias(c) for c in ("accidents", "mortos")]
+    monthly = checkpoint(
+        changes.where("change.accident_month is not null").groupBy(F.col("change.accident_month").alias("accident_month"), "known_month").agg(*sums)
+    )
+    # From here on one row per pair of months.
+    last = occurrences.agg(month(utc_date(F.max("publicado_em"))).alias("last"))
+    first = monthly.groupBy("accident_month").agg(F.min("known_month").alias("first"))
+    months = F.sequence("first", F.lit(last.first()["last"]).cast("date"), F.expr("interval 1 month"))
+    grid = first.select("accident_month", F.explode(months).alias("known_month")).join(monthly, ["accident_month", "known_month"], "left")
+    by_month = Window.partitionBy("accident_month").orderBy("known_month")
+    running = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    known = grid.select(
+        "accident_month", "known_month", *[F.coalesce(F.sum(c).over(running), F.lit(0)).alias(c) for c in ("accidents", "mortos")]
+    )
+    final = F.last("accidents").over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return known.withColumn("accidents_share", F.col("accidents") / F.nullif(final, F.lit(0)))
+
+
+def figures_as_known_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How provisional fresh figures are: each accident month as known after each publication month."""
+    return figures_by_known_month(read_occurrences(spark, source_dir))

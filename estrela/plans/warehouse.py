@@ -93,12 +93,9 @@ def dim_veiculos(details: DataFrame) -> DataFrame:
     return first.select("id_veiculo", "tipo_veiculo", "marca", "ano_fabricacao_veiculo")
 
 
-def dim_envolvidos(details: DataFrame) -> DataFrame:
-    """One row per lenient-int person id; the latest publication wins (so a revision to a death wins).
-
-    Ties by role, state, parsed age and sex.  Age has no range check.
-    """
-    rows = details.select(
+def person_states(details: DataFrame) -> DataFrame:
+    """The parsed person attributes of every detail row with a readable person id, and when it was published."""
+    return details.select(
         lenient_int("pesid").alias("id_envolvido"),
         "tipo_envolvido",
         "estado_fisico",
@@ -106,8 +103,15 @@ def dim_envolvidos(details: DataFrame) -> DataFrame:
         "sexo",
         "publicado_em",
     ).where(F.col("id_envolvido").isNotNull())
+
+
+def dim_envolvidos(details: DataFrame) -> DataFrame:
+    """One row per lenient-int person id; the latest publication wins (so a revision to a death wins).
+
+    Ties by role, state, parsed age and sex.  Age has no range check.
+    """
     first = first_per_key(
-        rows,
+        person_states(details),
         ["id_envolvido"],
         [F.col("publicado_em").desc_nulls_last(), *asc_last("tipo_envolvido", "estado_fisico", "idade", "sexo")],
     )
