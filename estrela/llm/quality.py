@@ -92,16 +92,6 @@ def figures(text: str | None, evidence: list[Evidence]) -> list[float]:
     return out
 
 
-def _log_odds(texts: list[str], labels: np.ndarray) -> dict[str, float]:
-    """Features seen in enough positive documents, with their smoothed log-odds where these are above 1."""
-    seen = [Counter(), Counter()]
-    for text, label in zip(texts, labels):
-        seen[int(label)].update({f for w in set(text.lower().split()) for f in word_features(w)})
-    positive, negative = max(1, labels.sum()), max(1, len(labels) - labels.sum())
-    odds = {f: math.log((n + 0.5) / positive * negative / (seen[0][f] + 0.5)) for f, n in seen[1].items() if n >= LEAST_DOCUMENTS}
-    return {f: o for f, o in odds.items() if o > 1}
-
-
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression by Newton steps; the last one is the intercept."""
     x = np.c_[x, np.ones(len(x))]
@@ -113,20 +103,63 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
-def fit_classifier(texts: list[str | None], labels: np.ndarray) -> Classifier:
-    """Fit to texts and their labels (one column per target).
+def _word_evidence(labelled: DataFrame) -> list[dict[str, float]]:
+    """Per target the features seen in enough positive documents, with their smoothed log-odds where these are above 1.
+
+    Features are counted where the texts are; the driver gets only those that become evidence.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Documents of each feature: all of them, then those of each target.
+        seen = [Counter() for _ in (None, *TARGETS)]
+
+        def counts() -> pa.RecordBatch:
+            found = {"feature": list(seen[0])} | {name: [c[f] for f in seen[0]] for name, c in zip(("n", *TARGETS), seen)}
+            return pa.RecordBatch.from_pydict(found, schema=pa.schema([("feature", pa.string()), *[(c, pa.int64()) for c in ("n", *TARGETS)]]))
+
+        for part in slices(batches, 64):
+            for text, *labels in zip(*[part[c].to_pylist() for c in ("text", *TARGETS)]):
+                features = {f for w in set((text or "").lower().split()) for f in word_features(w)}
+                for counter, label in zip(seen, (1, *labels)):
+                    if label:
+                        counter.update(features)
+            if len(seen[0]) > 200_000:
+                yield counts()
+                seen = [Counter() for _ in seen]
+        yield counts()
+
+    each = ", ".join(f"{c} long" for c in ("n", *TARGETS))
+    words = labelled.mapInArrow(counted, f"feature string, {each}").groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", *TARGETS)])
+    total = labelled.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in TARGETS]).first()
+    out = []
+    for target in TARGETS:
+        positive, negative = max(1.0, total[target]), max(1.0, total["n"] - total[target])
+        odds = F.log((F.col(target) + 0.5) / positive * negative / (F.col("n") - F.col(target) + 0.5))
+        strong = words.where(F.col(target) >= LEAST_DOCUMENTS).select("feature", odds.alias("odds")).where("odds > 1")
+        out.append({row["feature"]: row["odds"] for row in strong.toLocalIterator()})
+    return out
+
+
+def fit_classifier(labelled: DataFrame) -> Classifier:
+    """Fit to a stored table of texts with one 0/1 column per target.
 
-    Words are weighed on one half of the documents and the logistic models
-    fitted on the other, so that chance words get no credit.
+    Words are weighed on the documents whose ``half`` is 0 and the logistic
+    models fitted on the others, so that chance words get no credit.  Of the
+    latter the driver gets one short row each.
     """
-    texts = [t or "" for t in texts]
-    half = np.arange(len(texts)) % 2 == 0
-    first, second = [t for t, h in zip(texts, half) if h], [t for t, h in zip(texts, half) if not h]
-    log_odds = [_log_odds(first, labels[half, k]) for k in range(len(TARGETS))]
-    evidence = [Evidence(t) for t in log_odds]
-    x = np.array([figures(t, evidence) for t in second or [""]])
+    log_odds = _word_evidence(labelled.where("half = 0"))
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        evidence = [Evidence(t) for t in log_odds]
+        for part in slices(batches, 64):
+            found = [figures(t, evidence) for t in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"x": pa.array(found, pa.list_(pa.float64()))} | {t: part[t] for t in TARGETS})
+
+    each = ", ".join(f"{t} double" for t in TARGETS)
+    rows = labelled.where("half = 1").mapInArrow(described, f"x array<double>, {each}").collect()
+    x = np.array([r["x"] for r in rows] or [figures(None, [Evidence(t) for t in log_odds])])
     means, scales = x.mean(axis=0), x.std(axis=0) + 1e-6
-    y = labels[~half] if second else np.zeros((1, len(TARGETS)))
+    y = np.array([[r[t] for t in TARGETS] for r in rows] or [[0.0] * len(TARGETS)])
     weights = np.array([_logistic((x - means) / scales, y[:, k]) for k in range(len(TARGETS))])
     return Classifier(log_odds, means, scales, weights)
 
@@ -134,14 +167,15 @@ def fit_classifier(texts: list[str | None], labels: np.ndarray) -> Classifier:
 def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Classifier:
     """Fit a classifier to at most ``training_documents`` labelled documents, chosen by the hash of their ids.
 
-    ``labels`` has doc_id, quality (1: good) and toxic (1: toxic); rows with a null are left out.
+    ``labels`` has doc_id, quality (1: good) and toxic (1: toxic); rows with a
+    null are left out.  Documents that share a chosen id all take part.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "quality", "toxic")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
+    verdicts = [(1 - F.col("quality")).cast("double").alias("low_quality"), F.col("toxic").cast("double").alias("toxic")]
+    order = F.xxhash64("doc_id")
+    chosen = known.select("doc_id", F.pmod(order, F.lit(2)).alias("half"), *verdicts).orderBy(order, "doc_id").limit(training_documents)
     # At most ``training_documents`` short rows, so the documents needn't move.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(training_documents)
-    found = [(r["text"], 1 - r["quality"], r["toxic"]) for r in rows.toLocalIterator()]
-    return fit_classifier([f[0] for f in found], np.array([f[1:] for f in found], dtype=float).reshape(-1, len(TARGETS)))
+    return fit_classifier(stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"), "labelled-texts"))
 
 
 def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
