@@ -43,6 +43,14 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first lengthening of it that no column of ``df`` has, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class WordCache(dict):
     """Word -> value, filled in bulk for the words a batch brings that are not known yet.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,17 +23,22 @@ from pyspark.sql import functions as F
 from estrela.llm.batches import documents, slices
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: An address is a run of these before an @, and a domain after it.
+LOCAL_PART = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: A match can only begin where a run of digits does.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"[^\s]*[0-9@][^\s]*")
+WORD = re.compile(r"\S+")
+TELLING = re.compile(r"[0-9@]")
 DIGITS = re.compile(r"[0-9]")
 
 #: Documents with labelled words that the model is fitted to, at most.
 TRAINING_DOCUMENTS = 2_000
 FEATURES = 1 << 12
-ROUNDS = 8
+#: Messages have settled when none changes by more; steps shrink by the second figure each round, so they always do.
+SETTLED, SHRINKING = 1e-3, 0.97
 
 Span = tuple[int, int, int]  # start, end, kind
 
@@ -45,23 +50,28 @@ def luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of EMAIL, which can only lie in words with an @."""
-    at = text.find("@")
+    """Addresses from left to right: the run before each @, as far back as no other match took it, and its domain."""
+    free, at = 0, text.find("@")
     while at >= 0:
-        start, end = at, at
-        while start and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        yield from (m.span() for m in EMAIL.finditer(text, start, end))
-        at = text.find("@", end)
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
+        domain = DOMAIN.match(text, at) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
+def _byte(part: str) -> bool:
+    """Whether a run of digits is a number up to 255, with any zeros before it."""
+    part = part.lstrip("0")
+    return len(part) < 4 and int(part or "0") < 256
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns in order of start and kind; those that fail their check are dropped."""
     spans = [(a, b, 0) for a, b in _emails(text)]
     if DIGITS.search(text):
-        spans += [(*m.span(), 1) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [(*m.span(), 1) for m in IP.finditer(text) if all(map(_byte, m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and luhn(digits):
@@ -77,7 +87,8 @@ class Chain:
     spans: list[tuple[int, int]]
     features: np.ndarray  # word x feature numbers
     edges: np.ndarray  # pairs of words in a row
-    skips: np.ndarray  # pairs of words that repeat each other
+    skips: np.ndarray  # pairs of a word and its next repeat
+    shared: np.ndarray  # pairs of a word and the number of its repeated text
 
 
 def _shape(word: str) -> str:
@@ -89,12 +100,12 @@ def _feature(*parts: object) -> int:
 
 
 def chain(text: str) -> Chain:
-    """Candidate words with their features and links; each repeat links to the occurrence before it."""
-    found = [m.span() for m in CANDIDATE.finditer(text)]
+    """Words with a digit or an @, their features, and links in a row and between repeats."""
+    found = [m.span() for m in WORD.finditer(text) if TELLING.search(text, *m.span())]
     words = [text[a:b].strip(".,;:!?\"'") for a, b in found]
     shapes = ["", *map(_shape, words), ""]
     near = [a - b <= 2 for (a, _), (_, b) in zip(found[1:], found)]
-    features, skips, last = [], [], {}
+    features, same = [], {}
     for i, word in enumerate(words):
         digits = "".join(DIGITS.findall(word))
         before = shapes[i] if i and near[i - 1] else ""
@@ -104,12 +115,13 @@ def chain(text: str) -> Chain:
         )
         key = digits if len(digits) >= 7 else word.lower()
         if len(key) >= 5:
-            if key in last:
-                skips.append((last[key], i))
-            last[key] = i
+            same.setdefault(key, []).append(i)
     edges = [(i, i + 1) for i, close in enumerate(near) if close]
+    repeated = [places for places in same.values() if len(places) > 1]
+    skips = [pair for places in repeated for pair in zip(places, places[1:])]
+    shared = [(i, k) for k, places in enumerate(repeated) for i in places]
     pairs = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
-    return Chain(found, np.array(features, dtype=np.int64).reshape(-1, 5), pairs(edges), pairs(skips))
+    return Chain(found, np.array(features, dtype=np.int64).reshape(-1, 5), pairs(edges), pairs(skips), pairs(shared))
 
 
 def _labels(words: Chain, spans: list[Span]) -> np.ndarray:
@@ -135,31 +147,38 @@ class SkipChain:
     row: np.ndarray  # label x label, words in a row
     repeat: np.ndarray  # label x label, repeated words
 
-    def beliefs(self, words: Chain, rounds: int = ROUNDS) -> np.ndarray:
-        """Label probabilities of each word by loopy sum-product message passing."""
+    def beliefs(self, words: Chain) -> np.ndarray:
+        """Label probabilities of each word by loopy sum-product message passing.
+
+        All repeats of a text are linked to one node that stands for it, so a
+        clear mention reaches the last of them as fast as the next.
+        """
+        n = len(words.features)
         scores = self.unary[words.features].sum(axis=1)
-        ends = np.concatenate([words.edges, words.skips])
+        scores = np.concatenate([scores, np.zeros((words.shared[:, 1].max(initial=-1) + 1, scores.shape[1]))])
+        ends = np.concatenate([words.edges, words.shared + [0, n]])
         potentials = np.concatenate(
-            [np.broadcast_to(self.row, (len(words.edges), *self.row.shape)), np.broadcast_to(self.repeat, (len(words.skips), *self.repeat.shape))]
+            [np.broadcast_to(self.row, (len(words.edges), *self.row.shape)), np.broadcast_to(self.repeat, (len(words.shared), *self.repeat.shape))]
         )
         source, target = np.r_[ends[:, 0], ends[:, 1]], np.r_[ends[:, 1], ends[:, 0]]
         potentials = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(ends))
-        messages = np.zeros((len(source), scores.shape[1]))
-        for _ in range(rounds if len(source) else 0):
+        messages, step, change = np.zeros((len(source), scores.shape[1])), 0.5, 1.0
+        while len(source) and change > SETTLED:
             total = scores.copy()
             np.add.at(total, target, messages)
             sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + potentials, axis=1)
-            messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
+            moved = step * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True) - messages)
+            messages, step, change = messages + moved, step * SHRINKING, np.abs(moved).max()
         np.add.at(scores, target, messages)
-        return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+        return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))[:n]
 
 
-def fit(texts: list[str]) -> SkipChain:
+def fit(texts: Iterable[str]) -> SkipChain:
     """Fit potentials to the pattern matches in ``texts``: word features by logistic regression, links by counting."""
     n = len(KINDS) + 1
-    chains = [chain(t) for t in texts]
-    labels = [_labels(c, pattern_spans(t)) for c, t in zip(chains, texts)]
+    known = [(words := chain(t), _labels(words, pattern_spans(t))) for t in texts]
+    chains, labels = [c for c, _ in known], [y for _, y in known]
     row, repeat = np.full((n, n), 0.5), np.full((n, n), 0.5) + 2 * np.eye(n)
     for c, y in zip(chains, labels):
         np.add.at(row, (y[c.edges[:, 0]], y[c.edges[:, 1]]), 1)
@@ -220,9 +239,14 @@ def write_spans(spans: list[Span]) -> str:
 
 
 def train(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SkipChain:
-    """Fit the model to at most ``training_documents`` documents with candidate words, chosen by the hash of their text."""
-    usable = docs.select(F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
-    return fit([r["text"] for r in usable.orderBy(F.xxhash64("text"), "text").limit(training_documents).toLocalIterator()])
+    """Fit the model to at most ``training_documents`` different texts with a digit or an @, those of smallest hash.
+
+    The hashes alone decide, so no task gathers more texts than these.
+    """
+    usable = docs.select(F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("hash")).where(F.col("text").rlike("[0-9@]"))
+    limit = usable.select("hash").distinct().orderBy("hash").limit(training_documents).agg(F.max("hash")).first()[0]
+    chosen = usable.where(F.col("hash") <= F.lit(limit)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
+    return fit(row["text"] for row in chosen.toLocalIterator())
 
 
 def personal_data(docs: DataFrame, model: SkipChain) -> DataFrame:

@@ -163,3 +163,20 @@ def test_empty_tables(spark, docs):
     assert near_dedup.near_duplicates(none).count() == 0
     assert decontamination.contamination(none, items).count() == 0
     assert decontamination.contamination(docs, items).where("n_hit > 0").count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents whose further columns are named like those the stages work with.
+    names = ["sha256", "repeat", "gone_id", "rejected", "p_toxic", "kept", "host", "toxic_logit", "node"]
+    rows = [(i, f"words of text number {i // 2} " * 9, "s", None, *[f"{n}{i}" for n in names]) for i in range(6)] + [(None, None, None, "x", *names)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, lang string, {', '.join(f'{n} string' for n in names)}")
+    spark.createDataFrame([(0, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("a", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    given = set(rows)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        kept = [tuple(r) for r in docs.collect()]
+        assert set(kept) <= given and len(set(kept)) == len(kept), name
+    assert {r[0] for r in kept} == {0, 2, 4, None}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -131,6 +134,51 @@ def test_personal_data_patterns_and_repeats():
         assert set(base) <= set(spans)
 
 
+def plain_spans(text):
+    """Matches of the plain patterns, searched from left to right, that pass their checks."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m[0].split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and personal_data.luhn(digits(m))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [(*m.span(), k) for k, (pattern, good) in enumerate(kinds) for m in re.finditer(pattern, text) if good(m)]
+    return sorted(found, key=lambda s: (s[0], s[2]))
+
+
+def test_pattern_matches_equal_the_plain_patterns():
+    chance = random.Random(11)
+    parts = ["a", "b_", ".", "@", "@x.y", "-", " ", "+1", "0", "00", "25", "255", "4111 1111 1111 1111", "1.1.1", "é", "(", "\n", "%"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(20_000)] + ["a@b.cc_d@e.f", "0" * 4200 + "1.1.1.1"]
+    assert [personal_data.pattern_spans(t) for t in texts] == [plain_spans(t) for t in texts]
+
+
+def test_personal_data_in_very_long_runs():
+    model = personal_data.fit(["call +1 555 010 9999"])
+    started = time.monotonic()
+    for text in ("7" * 1_000_000, "字" * 1_000_000 + " 7", "a" * 1_000_000 + "!b@c.d", "0" * 1_000_000 + ".1.1.1", "@" * 100_000):
+        personal_data.find_spans(text, model)
+    assert time.monotonic() - started < 60
+
+
+def test_a_late_repeat_takes_the_label_of_a_clear_mention():
+    # A made-up number, told by its shape at the first of its many mentions only.
+    words = personal_data.chain("+15550109999 " + "so 15550109999 and " * 100)
+    unary = np.zeros((personal_data.FEATURES, 5))
+    unary[words.features[0, 0], 4] = 8
+    beliefs = personal_data.SkipChain(unary, np.zeros((5, 5)), 3 * np.eye(5)).beliefs(words)
+    assert len(beliefs) == 101 and (beliefs.argmax(axis=1) == 4).all()
+
+
+def test_personal_data_of_odd_tables(spark):
+    docs = documents(spark, [*TEXTS, "write to a@b.example", "+1 555 010 9999"])
+    model = personal_data.train(docs)
+    rows = personal_data.personal_data(docs, model).collect()
+    assert len(rows) == docs.count() and sum(r["n_email"] for r in rows) == sum(r["n_phone"] for r in rows) == 1
+    assert personal_data.personal_data(docs.where("false"), personal_data.train(docs.where("false"))).count() == 0
+
+
 def test_quality_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
