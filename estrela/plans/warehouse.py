@@ -301,12 +301,18 @@ def open_warehouse(spark: SparkSession, root: str | None = None, run: str | None
     return {name: open_table(spark, silver_path(spark, name, root), run) for name in TABLES}
 
 
+def build_all(spark: SparkSession, source_dir: str, root: str | None = None) -> dict[str, DataFrame]:
+    """All six silver tables from the landed feeds."""
+    stamp = feeds_stamp(spark, source_dir)
+    return build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root, source=stamp)
+
+
 def stored_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> dict[str, DataFrame]:
     """The six tables for the landed feeds: opened if the last build was made from the same files, else built."""
-    stamp, build = feeds_stamp(spark, source_dir), current_version(spark, silver_path(spark, BUILDS, root))
-    if build is not None and build["source"] == stamp:
+    build = current_version(spark, silver_path(spark, BUILDS, root))
+    if build is not None and build["source"] == feeds_stamp(spark, source_dir):
         return open_warehouse(spark, root, build["run"])
-    return build_warehouse(spark, read_occurrences(spark, source_dir), read_details(spark, source_dir), root, source=stamp)
+    return build_all(spark, source_dir, root)
 
 
 def build_dim_veiculos(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
