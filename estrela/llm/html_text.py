@@ -1,7 +1,8 @@
 """Main text of web pages: the marked article, or what a page doesn't share with its neighbour.
 
 Pages are split into blocks of text.  Blocks in menus, headers, footers,
-sidebars, notices, adverts, forms and comments go.  If the page marks an
+sidebars, notices, adverts, forms and comments go.  A form that wraps a whole
+page is only a wrapper, so articles and main parts inside forms stay.  If the page marks an
 article, that is the text.  Otherwise the page is compared with its nearest
 neighbour by URL on the same host that has other lines: both are aligned by their longest common
 subsequence of lines, and the shared lines, which a site repeats from page to
@@ -26,13 +27,15 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 NO_TEXT = frozenset(
-    "aside button canvas dialog footer form head header iframe nav noscript object script select style svg template textarea title".split()
+    "aside button canvas dialog footer head header iframe nav noscript object script select style svg template textarea title".split()
 )
 #: Words in class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer header menu navbar navigation nav newsletter notice popup promo related share sidebar social sponsor sponsored".split()
 )
+#: Words that make a class name tell what a block has or allows, as in ``has-sidebar`` or ``comments-open``, not what it is.
+STATES = frozenset("closed disabled enabled has no off on open with without".split())
 MARKED = frozenset({"article", "main"})
 
 #: Elements that can stand in a page's head; any other one ends it.
@@ -71,6 +74,19 @@ BLOCKS = pa.schema(
 BLOCKS_DDL = "page_id long, url string, host string, path string, article string, lines array<string>"
 
 
+def is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether class, id or role name an element as page furniture.
+
+    Articles and main parts are named so only by a whole name, such as
+    ``comment``: their other names often list what a site adds to them.
+    """
+    names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+    if tag in MARKED:
+        return not FURNITURE.isdisjoint(names)
+    words = [set(re.split(r"[^a-z]+", n)) for n in names]
+    return tag != "body" and any(w & FURNITURE and not w & STATES for w in words)
+
+
 class _Blocks(HTMLParser):
     """Collects (inside an article, text) for each block that isn't page furniture."""
 
@@ -78,7 +94,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[bool, str]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, furniture, marked article
+        self.open: list[tuple[str, str, bool]] = []  # tag, why its text goes ("form", "furniture" or ""), marked article
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -112,10 +128,16 @@ class _Blocks(HTMLParser):
         self.end_implied(tag)
         if tag in VOID:
             return
-        _, dropped, marked = self.open[-1] if self.open else ("", False, False)
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        furniture = tag in NO_TEXT or tag not in MARKED and tag != "body" and bool(named & FURNITURE)
-        self.open.append((tag, dropped or furniture, marked or tag in MARKED))
+        _, dropped, marked = self.open[-1] if self.open else ("", "", False)
+        if tag in MARKED and dropped == "form":
+            dropped = ""
+        if dropped != "furniture":
+            # The header of an article holds its title.
+            if tag in NO_TEXT and not (marked and tag == "header") or is_furniture(tag, attrs):
+                dropped = "furniture"
+            elif tag == "form":
+                dropped = "form"
+        self.open.append((tag, dropped, marked or tag in MARKED))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -150,23 +172,32 @@ def page_blocks(html: str | None) -> tuple[str | None, list[str]]:
 def unshared_lines(lines: list[str], neighbour: list[str] | None) -> list[str]:
     """``lines`` without those in a longest common subsequence with ``neighbour``."""
     other = neighbour or []
-    # Lines that only one page has can't be shared; leaving them out keeps the table small.
+    # Lines that only one page has can't be shared; leaving them out keeps the rows below short.
     common = set(lines) & set(other)
     mine, theirs = [i for i, x in enumerate(lines) if x in common], [x for x in other if x in common]
-    longest = [[0] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
-    for i in range(len(mine) - 1, -1, -1):
-        for j in range(len(theirs) - 1, -1, -1):
-            same = lines[mine[i]] == theirs[j]
-            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
-    shared, i, j = set(), 0, 0
-    while i < len(mine) and j < len(theirs):
-        if lines[mine[i]] == theirs[j]:
-            shared.add(mine[i])
-            i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
-            i += 1
+    shared = set()
+    while mine and theirs and lines[mine[0]] == theirs[0]:
+        shared.add(mine.pop(0))
+        theirs.pop(0)
+    places: dict[str, int] = {}
+    for k, i in enumerate(mine):
+        places[lines[i]] = places.get(lines[i], 0) | 1 << k
+    # A row per line of the neighbour; bit k is clear where the k-th line makes the subsequence longer.
+    # Whole rows are updated at once by integer arithmetic.
+    full = (1 << len(mine)) - 1
+    rows = [full]
+    for x in theirs:
+        hit = rows[-1] & places.get(x, 0)
+        rows.append((rows[-1] + hit | rows[-1] - hit) & full)
+    j, k = len(theirs), len(mine) - 1
+    while j and k >= 0:
+        if rows[j] >> k & 1:
+            k -= 1
+        elif rows[j - 1] >> k & 1:
+            shared.add(mine[k])
+            j, k = j - 1, k - 1
         else:
-            j += 1
+            j -= 1
     return [x for i, x in enumerate(lines) if i not in shared]
 
 
@@ -200,10 +231,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     unmarked = parsed.where("article IS NULL").withColumn("key", key)
     first = F.min(F.struct("path", "url", "page_id")).alias("first")
     groups = unmarked.where("key IS NOT NULL").groupBy("host", "key").agg(first, F.any_value("lines").alias("lines"))
-    before = with_previous(groups, "host", [F.col("first"), F.col("key")], ["lines"])
-    paired = with_previous(before.drop("has_previous"), "host", [F.col("first").desc(), F.col("key").desc()], ["lines"], prefix="next_")
-    near = F.coalesce("prev_lines", "next_lines").alias("near")
-    differed = stored(paired.select("host", "key", "lines", near).mapInArrow(differ, "host string, key string, text string"), "group-texts")
+    groups = stored(groups, "page-groups")
+    # Only keys travel through the search for neighbours; their lines are joined afterwards.
+    ends = groups.select("host", "first", F.col("key").alias("page"))
+    before = with_previous(ends, "host", [F.col("first"), F.col("page")], ["page"]).drop("has_previous")
+    both = with_previous(before, "host", [F.col("first").desc(), F.col("page").desc()], ["page"], prefix="next_")
+    near = groups.select("host", F.col("key").alias("near_key"), F.col("lines").alias("near"))
+    paired = (
+        both.select("host", F.col("page").alias("key"), F.coalesce("prev_page", "next_page").alias("near_key"))
+        .join(groups.select("host", "key", "lines"), ["host", "key"])
+        .join(near, ["host", "near_key"], "left")
+    )
+    differed = stored(paired.select("host", "key", "lines", "near").mapInArrow(differ, "host string, key string, text string"), "group-texts")
     compared = unmarked.where("key IS NOT NULL").select("page_id", "url", "host", "key").join(differed, ["host", "key"])
     alone = unmarked.where("key IS NULL").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
     return marked.unionByName(alone).unionByName(compared.select("page_id", "url", "text"))

@@ -10,12 +10,12 @@ for archive files on any storage.
 from __future__ import annotations
 
 import base64
+import binascii
 import hashlib
 import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from estrela.llm.batches import slices, stored
 
 DICTIONARY_MAGIC = 0x184D2A5D
 ZSTD_DICTIONARY = b"\x37\xa4\x30\xec"
+ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
 ARCHIVE_BYTES = 8 << 20
 DICTIONARY_BYTES = 16 << 10
 SAMPLE_BYTES = 1 << 20
@@ -39,11 +40,12 @@ RECORDS = pa.schema(
         ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()),
         ("payload", pa.binary()),
+        ("reason", pa.string()),
     ]
 )
 RECORDS_DDL = (
     "record_id string, record_type string, target_uri string, refers_to_id string, "
-    "payload_digest string, payload_bytes long, payload binary"
+    "payload_digest string, payload_bytes long, payload binary, reason string"
 )
 
 
@@ -78,6 +80,8 @@ def write_record(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 def write_archive(records: list[bytes]) -> bytes:
     """An archive of ``records``: the dictionary frame (absent if too little repeats to train one), then a frame each."""
+    import zstandard
+
     samples, size = [], 0
     for record in records:
         if size < SAMPLE_BYTES:
@@ -92,21 +96,60 @@ def write_archive(records: list[bytes]) -> bytes:
     return head + b"".join(map(compressor.compress, records))
 
 
+def _text(line: bytes) -> str:
+    """A header line: UTF-8, or Latin-1 where it isn't that, as older servers send it."""
+    try:
+        return line.decode("utf-8", "surrogatepass")
+    except UnicodeDecodeError:
+        return line.decode("latin-1")
+
+
 def _headers(block: bytes, start: int) -> tuple[str, dict[str, str], int]:
-    """First line, fields by lower-case name, and where the header's blank line ends."""
+    """First line, fields by lower-case name, and where the header's blank line ends.
+
+    A line that starts with a space or tab continues the one before it.
+    """
     end = block.find(b"\r\n\r\n", start)
     if end < 0:
         raise ValueError("a header without an end")
-    first, *lines = block[start:end].decode("utf-8", "surrogatepass").split("\r\n")
-    fields = {}
+    first, *lines = map(_text, block[start:end].split(b"\r\n"))
+    fields, name = {}, None
     for line in lines:
+        if line[:1] in (" ", "\t") and name is not None:
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+            continue
         name, colon, value = line.partition(":")
         if not colon:
             raise ValueError(f"a header line without a colon: {line[:80]!r}")
-        fields[name.strip().lower()] = value.strip()
+        name = name.strip().lower()
+        fields[name] = value.strip()
     return first, fields, end + 4
 
 
+def digest_matches(labelled: str, payload: bytes) -> bool:
+    """Whether ``algorithm:value`` is the payload's digest, in base32 or hexadecimal.
+
+    A digest whose algorithm isn't known here can't be checked and counts as right.
+    """
+    name, _, value = labelled.rpartition(":")
+    name = (name or "sha1").lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    digest = hashlib.new(name, payload).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
+def _bare_digest(labelled: str) -> str | None:
+    """SHA-1 digests as bare base32; others keep the name of their algorithm."""
+    name, _, value = labelled.rpartition(":")
+    if name.lower().replace("-", "") not in ("", "sha1"):
+        return labelled
+    try:
+        return base64.b32encode(binascii.unhexlify(value)).decode() if len(value) == 40 else value.upper() or None
+    except binascii.Error:
+        return value
+
+
 def parse_record(record: bytes) -> dict[str, object]:
     """The parts of one record, after checking its version, lengths and payload digest."""
     version, fields, at = _headers(record, 0)
@@ -125,42 +168,81 @@ def parse_record(record: bytes) -> dict[str, object]:
         size = int(http.get("content-length", len(payload)))
         if kind != "revisit" and size != len(payload):
             raise ValueError(f"the payload should have {size} bytes and has {len(payload)}")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    digest = fields.get("warc-payload-digest", "")
     if kind == "revisit":
         payload = None
-    elif digest and digest != payload_digest(payload):
+    elif digest and not digest_matches(digest, payload):
         raise ValueError("the payload doesn't match its digest")
     return {
         "record_id": fields["warc-record-id"].strip("<>"),
         "record_type": kind,
         "target_uri": fields.get("warc-target-uri"),
         "refers_to_id": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-        "payload_digest": digest,
+        "payload_digest": _bare_digest(digest),
         "payload_bytes": size,
         "payload": payload,
     }
 
 
-def read_archive(content: bytes) -> Iterator[dict[str, object]]:
-    """The records of one archive in order, one decoded at a time."""
-    at, dictionary = 0, None
-    if len(content) >= 8 and struct.unpack_from("<I", content)[0] == DICTIONARY_MAGIC:
-        at = 8 + struct.unpack_from("<I", content, 4)[0]
-        data = content[8:at]
-        if data[:4] != ZSTD_DICTIONARY:  # the dictionary may itself be compressed
-            data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
-        dictionary = zstandard.ZstdCompressionDict(data)
+def _frame(content: memoryview, at: int, dictionary: object) -> tuple[bytes, int]:
+    """The decoded frame that starts at ``at`` and where it ends."""
+    import zstandard
+
+    frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
+    parts = []
+    while not frame.eof:
+        if at == len(content):
+            raise ValueError("the archive ends inside a record")
+        try:
+            parts.append(frame.decompress(content[at : at + (64 << 10)]))
+        except zstandard.ZstdError as damage:
+            raise ValueError(f"a damaged frame: {damage}") from damage
+        at = min(at + (64 << 10), len(content))
+    return b"".join(parts), at - len(frame.unused_data)
+
+
+def read_archive(content: bytes, keep_damaged: bool = False) -> Iterator[dict[str, object]]:
+    """The records of one archive in order, one decoded at a time.
+
+    A damaged record raises ``ValueError``.  With ``keep_damaged`` it gives a
+    row with nothing but a ``reason``, and reading goes on at the next frame that can be decoded.
+    """
+    import zstandard
+
+    at, dictionary, lost = 0, None, False
     view = memoryview(content)
+    try:
+        if len(content) >= 8 and struct.unpack_from("<I", content)[0] == DICTIONARY_MAGIC:
+            at = 8 + struct.unpack_from("<I", content, 4)[0]
+            data = content[8:at]
+            if data[:4] != ZSTD_DICTIONARY:  # the dictionary may itself be compressed
+                data, _ = _frame(memoryview(data), 0, None)
+            dictionary = zstandard.ZstdCompressionDict(data)
+    except ValueError as damage:
+        if not keep_damaged:
+            raise
+        yield {"reason": f"no dictionary: {damage}"}
+        return
     while at < len(content):
-        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        parts, given = [], at
-        while not frame.eof:
-            if given == len(content):
-                raise ValueError("the archive ends inside a record")
-            parts.append(frame.decompress(view[given : given + (64 << 10)]))
-            given = min(given + (64 << 10), len(content))
-        at = given - len(frame.unused_data)
-        yield parse_record(b"".join(parts))
+        try:
+            record, end = _frame(view, at, dictionary)
+        except ValueError as damage:
+            if not keep_damaged:
+                raise
+            if not lost:  # one row for a damaged stretch, however many frames seem to start in it
+                yield {"reason": str(damage)}
+            at, lost = content.find(ZSTD_FRAME, at + 1), True
+            if at < 0:
+                return
+            continue
+        at, lost = end, False
+        try:
+            parsed = parse_record(record)
+        except ValueError as damage:
+            if not keep_damaged:
+                raise
+            parsed = {"reason": str(damage)}
+        yield parsed
 
 
 def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -176,7 +258,7 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"),
-    ).withColumn("digest", F.sha1("payload"))
+    ).withColumn("digest", F.sha2("payload", 256))
     newest = rows.groupBy("digest").agg(F.max("page_id").alias("response_id")).withColumnRenamed("digest", "same")
     linked = rows.join(newest, F.col("digest") == F.col("same")).select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id")).alias("refers_to")
@@ -203,14 +285,17 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """All records of archives given by a ``content`` column, such as ``binaryFile`` rows; null contents hold none."""
+    """All records of archives given by a ``content`` column, such as ``binaryFile`` rows; null contents hold none.
+
+    A record that can't be read gives a row with only a ``reason``, which is null for all others.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             held, size = [], 0
-            for record in read_archive(part["content"][0].as_py() or b""):
+            for record in read_archive(part["content"][0].as_py() or b"", keep_damaged=True):
                 held.append(record)
-                size += len(record["payload"] or b"")
+                size += len(record.get("payload") or b"")
                 if size > 4 << 20:
                     yield pa.RecordBatch.from_pylist(held, schema=RECORDS)
                     held, size = [], 0
