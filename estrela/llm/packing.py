@@ -118,6 +118,15 @@ def pack_documents(
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
+def write_by_length(pieces: DataFrame, folder: str) -> None:
+    """Write the result of ``pack_documents`` to the new folder ``folder``, one ``length=<n>`` folder per bucket.
+
+    A training job then reads batches of equal length without padding or
+    shuffling.  Tasks write what they hold, so a common length needs no task of its own.
+    """
+    pieces.write.partitionBy("length").parquet(folder)
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every piece of every document, its ids told by their checksum."""
     return pack_documents(documents(spark, source_dir)).select(

@@ -39,6 +39,15 @@ def test_packed_pieces_restore_every_document(spark):
         assert all(r["doc_tokens"] == len(ids) for r in pieces)
 
 
+def test_pieces_lie_in_folders_of_equal_length(spark, scratch):
+    folder = os.path.join(scratch, "pieces-by-length")
+    packing.write_by_length(packing.pack_documents(documents(spark)), folder)
+    written = spark.read.parquet(folder).collect()
+    assert {f"length={r['length']}" for r in written} == {f for f in os.listdir(folder) if f.startswith("length=")}
+    assert all(len(r["token_bytes"]) == 4 * r["length"] for r in written)
+    assert len(written) == packing.pack_documents(documents(spark)).count()
+
+
 def test_token_counts_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
