@@ -35,3 +35,9 @@ def test_details_reports_scan_the_feed_once(spark):
     assert _plan(reports.top_causes_by_deaths(spark, source)).count("FileScan parquet") == 1
     # One scan of the occurrences, one of the details.
     assert _plan(quality.casualty_reconciliation(spark, source)).count("FileScan parquet") == 2
+
+
+def test_ids_of_a_whole_feed_are_not_broadcast(spark):
+    source = data_dir("sf0.001")
+    for report in (quality.occurrences_without_details, quality.orphan_details):
+        assert "BroadcastExchange" not in _plan(report(spark, source))
