@@ -8,17 +8,17 @@ sets as reliably as long ones.
 
 Texts with the same shingle set are one node.  Nodes that agree in a whole
 band of bins meet in a group.  Groups may be very large, so their members
-are compared with a pivot, not with each other: whoever is linked to the
-pivot's cluster needs no further comparison within it.  The others are
-sketched again with new hash functions and meet other pivots.  All comparisons
-together stay in proportion to the texts, however large a group is.
+are first compared with one pivot: whoever is linked to the pivot's cluster
+needs no further comparison within it.  The others meet more and more pivots,
+until every two members of a group share a cluster or have been compared.  An
+outline of a few bytes rules out most of these pairs before any whole set is
+fetched, and never one that is similar enough.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from estrela.llm.word_hashes import joined, mix, word_hashes
 BANDS, ROWS = 32, 6
 SIMILARITY_PERCENT = 85
 SHINGLE_WORDS = 3
-#: How often members that no pivot has decided are sketched and compared again, the first time included.
-TURNS = 4
+#: Words of 64 bits in the outline of a set.
+OUTLINE_WORDS = 8
 
 SKETCH_DDL = "doc_id long, n_shingles long, node long, bands array<long>"
 
@@ -94,6 +94,18 @@ def _nodes(hashes: np.ndarray, starts: np.ndarray) -> list[int]:
     ]
 
 
+def outlines(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per set, which of some numbered places an odd number of its shingles fall on, as 64-bit words.
+
+    A shingle that only one of two sets has changes one bit, so outlines differ
+    in at most as many bits as the sets do in shingles.
+    """
+    sets, bits = len(starts) - 1, 64 * OUTLINE_WORDS
+    place = np.repeat(np.arange(sets), np.diff(starts)) * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=sets * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(sets, OUTLINE_WORDS)
+
+
 def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
     """Per document the size of its shingle set, the set's node and its band keys."""
 
@@ -110,7 +122,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles) of the ``wanted`` nodes, each from the document named beside it."""
+    """(node, shingles, outline) of the ``wanted`` nodes, each from the document named beside it."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -121,12 +133,13 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
                 {
                     "node": part["node"].take(pa.array(good, pa.int64())),
                     "shingles": pa.array([hashes[starts[i] : starts[i + 1]].view(np.int64) for i in good], pa.list_(pa.int64())),
+                    "outline": pa.array(list(outlines(hashes, starts)[good]), pa.list_(pa.int64())),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("node", "text")
-    return found.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
+    return found.mapInArrow(sets, "node long, shingles array<long>, outline array<long>").dropDuplicates(["node"])
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -156,6 +169,12 @@ def _similar(percent: int) -> Column:
     return common * 100 >= (F.size("shingles") + F.size("other_shingles") - common) * percent
 
 
+def _outlines_allow(percent: int) -> Column:
+    """False only for sets that differ in too many shingles to be similar."""
+    words = [F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other_outline")[i])) for i in range(OUTLINE_WORDS)]
+    return sum(words[1:], words[0]) * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent)
+
+
 def open_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``members`` of bands that still hold several clusters, with the cluster of each and its size."""
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
@@ -170,73 +189,49 @@ def distinct_bands(members: DataFrame) -> DataFrame:
     return sizes.where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n")
 
 
-def sketched_again(sets: DataFrame, turn: int, bands: int, rows: int) -> DataFrame:
-    """Members (band, node, n_shingles) of new bands, from sketches with other hash functions than those of earlier turns."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            lists = part["shingles"]
-            starts = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-            hashes = mix(lists.flatten().to_numpy().view(np.uint64) + np.uint64(turn))
-            keys = band_keys(sketches(hashes, starts, bands * rows), bands)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "band": pa.array(keys.ravel()),
-                    "node": part["node"].take(pa.array(np.repeat(np.arange(len(keys)), bands))),
-                    "n_shingles": pa.array(np.repeat(np.diff(starts), bands)),
-                }
-            )
-
-    members = stored(sets.select("node", "shingles").mapInArrow(sketch, "band long, node long, n_shingles long"), "new-bands")
-    return members.join(distinct_bands(members), "band").drop("n")
-
-
-def clusters(members: DataFrame, sets: DataFrame, percent: int, *, turns: int, exhaustive: bool, bands: int, rows: int) -> DataFrame:
+def clusters(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, cluster) of all ``members`` (band, node, n_shingles, company), joined where similar pairs within bands connect them.
 
-    In each turn the members of a band are compared with one of them, the
-    pivot.  ``company`` is how many members a node meets over all its bands:
-    the original of many edited copies meets most of them, so the best placed
-    member is the first pivot.  Nodes whose bands still hold several clusters
-    are sketched anew, and there pivots come from the smallest clusters.  A
-    turn costs no more comparisons than there are members.  After the last one,
-    ``exhaustive`` adds pivots, sixteen times as many each time, until every two
-    members of a band belong to one cluster or have been compared.
+    In the first round the members of a band are compared with one of them,
+    the pivot.  ``company`` is how many members a node meets over all its
+    bands: the original of many edited copies meets most of them, so the best
+    placed member is the first pivot.  Bands that still hold several clusters
+    get further pivots, sixteen times as many each round, from the smallest
+    clusters first, until every two members of a band belong to one cluster or
+    have been compared.
     """
     labels = stored(members.select("node").distinct().withColumn("cluster", F.col("node")), "clusters")
-    placed, slots, rank = open_bands(members, labels), 1, F.struct("company")
-    for turn in count(1):
-        if placed.isEmpty():
-            break
+    placed, pivots_per_band, rank = open_bands(members, labels), 1, F.struct("company")
+    while not placed.isEmpty():
+        compared = [c for c in ("node", "cluster", "n_shingles", "outline") if c in placed.columns]
         pivots = (
-            placed.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(slots)))
-            .agg(F.max(F.struct(rank.alias("rank"), "node", "cluster", "n_shingles")).alias("pivot"))
-            .select("band", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("node", "cluster", "n_shingles")])
+            placed.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(pivots_per_band)))
+            .agg(F.max(F.struct(rank.alias("rank"), *compared)).alias("pivot"))
+            .select("band", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in compared])
         )
         alike = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
+        if "outline" in compared:
+            alike = alike & _outlines_allow(percent)
         pairs = (
             placed.join(pivots, "band")
             .where((F.col("cluster") != F.col("other_cluster")) & alike)
             .select("node", "cluster", "other_node", "other_cluster")
             .distinct()
         )
+        # Once few pairs are left, their size on disk lets Spark leave the sets where they are.
+        pairs = stored(pairs, "pairs")
         others = sets.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
-        links = pairs.join(sets, "node").join(others, "other_node").where(_similar(percent))
+        links = pairs.join(sets.select("node", "shingles"), "node").join(others, "other_node").where(_similar(percent))
         moved = connected(links.select(F.col("cluster").alias("a"), F.col("other_cluster").alias("b")))
         moved = moved.select(F.col("node").alias("cluster"), F.col("cluster").alias("root"))
         labels = stored(
             labels.join(moved, "cluster", "left").select("node", F.coalesce("root", "cluster").alias("cluster")), "clusters"
         )
-        members = placed.drop("cluster", "cluster_size")
-        if turn < turns:
-            still = open_bands(members, labels).select("node").distinct()
-            # Every second turn asks for agreement in twice as many bins, which sets the closest apart from the rest.
-            members = sketched_again(sets.join(still, "node", "left_semi"), turn, bands, rows * (1 + turn % 2))
-        elif exhaustive:  # a pivot has met every open member of its band
-            members, slots = members.join(pivots.select("band", F.col("other_node").alias("node")), ["band", "node"], "left_anti"), slots * 16
-        else:
-            break
-        placed, rank = open_bands(members, labels), F.struct(-F.col("cluster_size"), F.xxhash64("node", "band"))
+        # A pivot has met every open member of its band.
+        met = pivots.select("band", F.col("other_node").alias("node"))
+        members = placed.select("band", "node", "n_shingles").join(met, ["band", "node"], "left_anti")
+        placed = open_bands(members.join(sets.select("node", "outline"), "node"), labels)
+        pivots_per_band, rank = pivots_per_band * 16, F.struct(-F.col("cluster_size"), F.xxhash64("node", "band"))
     return labels
 
 
@@ -247,8 +242,6 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     bands: int = BANDS,
     rows: int = ROWS,
-    turns: int = TURNS,
-    exhaustive: bool = False,
 ) -> DataFrame:
     """Per document the size of its shingle set, its component and whether it stays.
 
@@ -258,10 +251,9 @@ def near_duplicates(
     linked with nothing.  Rows that repeat a ``doc_id`` keep its verdict
     each; a null ``doc_id`` stays only if nothing with an id is linked to it.
     With the default bands and rows a pair at 85 % fails to meet once in some
-    million cases, more similar ones far less often.  In a large group of
-    texts that are hardly similar, single links may stay unseen after
-    ``turns`` comparisons; ``exhaustive`` finds them at a cost that grows
-    with the square of the group.
+    million cases, more similar ones far less often.  All pairs that meet are
+    decided, so a large group of texts that are hardly similar costs
+    comparisons in proportion to its square, though most need only the outlines.
     """
     sketched = stored(sketch_documents(docs, shingle_words, bands, rows), "sketches")
     nodes = (
@@ -274,7 +266,7 @@ def near_duplicates(
     members = met.drop("n").join(met.groupBy("node").agg(F.sum("n").alias("company")), "node")
     wanted = stored(nodes.select("node", "doc_id").join(members.select("node"), "node", "left_semi"), "compared-nodes")
     sets = stored(full_sets(docs, wanted, shingle_words), "shingle-sets")
-    found = clusters(members, sets, similarity_percent, turns=turns, exhaustive=exhaustive, bands=bands, rows=rows)
+    found = clusters(members, sets, similarity_percent)
 
     named = found.join(wanted, "node")
     component = named.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
