@@ -41,3 +41,9 @@ def test_ids_of_a_whole_feed_are_not_broadcast(spark):
     source = data_dir("sf0.001")
     for report in (quality.occurrences_without_details, quality.orphan_details):
         assert "BroadcastExchange" not in _plan(report(spark, source))
+
+
+def test_repeated_rows_meet_by_digest(spark):
+    plan = _plan(quality.exact_duplicate_rows(spark, data_dir("sf0.001")))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("municipio" in k for k in keys)
