@@ -19,22 +19,22 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrela.functions import calendar_attributes, strict_date
+from estrela.functions import calendar_attributes
 from estrela.operators.dedup import first_per_key
 from estrela.operators.keys import assign_surrogate_key, lookup_key, matches
 from estrela.plans.feeds import (
     LOCATION_COLUMNS,
     OCCURRENCE_COLUMNS,
     WEATHER_COLUMNS,
-    parsed_location,
     read_details,
     read_occurrences,
     with_accident_id,
 )
-from estrela.plans.warehouse import detail_candidates, fact_rows, representative_order
+from estrela.plans.warehouse import detail_candidates, fact_rows, parsed_details, representative_order
 from estrela.session import run_token, warehouse_root
 from estrela.sources.batches import MERGE_EVERY, BatchedTables
 
@@ -107,11 +107,13 @@ def apply_publications(tables: BatchedTables, batch: str, occurrences: DataFrame
     run = run_token()
     tables.add(run, "ocorrencias", merge_occurrences(occurrence_candidates(occurrences)))
     if details is not None:
-        best = merge_representatives(detail_candidates(details))
-        dates = details.select(strict_date("data_inversa").alias("data_acidente"), "dia_semana").where("data_acidente is not null")
+        # Several steps below read these rows, so they are parsed once.
+        parsed = parsed_details(details).persist(StorageLevel.DISK_ONLY)
+        best = merge_representatives(detail_candidates(parsed))
+        dates = parsed.where("data_acidente is not null")
         seen = {
-            "dim_localizacao": details.select(*parsed_location()).distinct(),
-            "dim_clima": details.select(*WEATHER_COLUMNS).distinct(),
+            "dim_localizacao": parsed.select(*LOCATION_COLUMNS).distinct(),
+            "dim_clima": parsed.select(*WEATHER_COLUMNS).distinct(),
             "dim_calendario": dates.groupBy("data_acidente").agg(F.min("dia_semana").alias("dia_semana")),
         }
         for name, (key, attributes) in KEYED.items():
@@ -124,6 +126,7 @@ def apply_publications(tables: BatchedTables, batch: str, occurrences: DataFrame
             tables.add(run, name, added)
             best = lookup_key(best, tables.read(name, run), attributes, key)
         tables.add(run, "representantes", best)
+        parsed.unpersist()
     tables.commit(run, batch)
 
 
