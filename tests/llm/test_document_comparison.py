@@ -93,9 +93,9 @@ def near_duplicate_components(rows):
     return want
 
 
-def check_components(docs, rows):
-    got = near_dedup.near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect()
-    assert ordered(map(tuple, got)) == ordered(near_duplicate_components(rows))
+def check_components(docs, texts, **options):
+    got = near_dedup.near_duplicates(docs, **options).select("doc_id", "n_shingles", "component_id").collect()
+    assert ordered(map(tuple, got)) == ordered(near_duplicate_components(texts))
 
 
 def test_near_duplicate_components(docs, rows):
@@ -123,6 +123,24 @@ def test_near_duplicates_far_from_the_most_central_copy(spark):
     check_components(spark.createDataFrame(rows, "doc_id long, text string"), rows)
 
 
+def test_links_inside_a_large_group_of_almost_similar_texts(spark):
+    """Invented versions of one text, all just too different from each other, each with one partner that is similar enough."""
+    rng = random.Random(5)
+
+    def edited(words, times):
+        words = list(words)
+        for at in rng.sample(range(len(words)), times):
+            words[at] = f"new{rng.randrange(10**9)}"
+        return words
+
+    base = [f"w{i}" for i in range(1000)]
+    versions = [edited(base, 17) for _ in range(60)]
+    texts = versions + [edited(words, 22) for words in versions]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    # Bands of one bin bring nearly all of them together.
+    check_components(spark.createDataFrame(rows, "doc_id long, text string"), rows, bands=8, rows=1)
+
+
 def test_corpus_loses_texts_that_share_four_fifths_of_their_five_word_shingles(spark):
     """Invented texts: a longer copy (five-word similarity 0.83), and one with scattered edits (0.78)."""
     base, other = [f"a{i}" for i in range(1000)], [f"b{i}" for i in range(1000)]
