@@ -8,9 +8,9 @@ sets as reliably as long ones.
 
 Texts with the same shingle set are one node.  Nodes that agree in a whole
 band of bins meet in a group.  Groups may be very large, so their members
-are first compared with one pivot: whoever is linked to the pivot's cluster
-needs no further comparison within it.  The others meet more and more pivots,
-until every two members of a group share a cluster or have been compared.  An
+are first compared with one pivot, which joins most copies into one cluster.  Then
+those outside a group's largest cluster are compared with all its members,
+until every two members share a cluster or have been compared.  An
 outline of a few bytes rules out most of these pairs before any whole set is
 fetched, and never one that is similar enough.
 """
@@ -33,6 +33,10 @@ SIMILARITY_PERCENT = 85
 SHINGLE_WORDS = 3
 #: Words of 64 bits in the outline of a set.
 OUTLINE_WORDS = 8
+#: Bits of one bitmap, as Spark's bitmap functions make them, and bits per id, of which one is set.
+BITMAP_BITS, BITS_PER_ID = 32768, 20
+#: 8 MB of bitmaps; with more than 3 million ids they let more other texts pass.
+MOST_BITMAPS = 2048
 
 SKETCH_DDL = "doc_id long, n_shingles long, node long, bands array<long>"
 
@@ -121,6 +125,25 @@ def sketch_documents(docs: DataFrame, shingle_words: int, bands: int, rows: int)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH_DDL)
 
 
+def perhaps_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is a ``doc_id`` of ``wanted``, and few others.
+
+    Every wanted id sets one bit of some small bitmaps that all tasks get, so
+    most other texts needn't be moved to be left out.
+    """
+    bitmaps = min(1 + wanted.count() * BITS_PER_ID // BITMAP_BITS, MOST_BITMAPS)
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bitmaps * BITMAP_BITS))
+
+    marked = wanted.select(F.floor(place("doc_id") / BITMAP_BITS).alias("number"), F.pmod(place("doc_id"), F.lit(BITMAP_BITS)).alias("bit"))
+    marked = marked.groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    bit = F.pmod(place("id"), F.lit(BITMAP_BITS))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1
+    return texts.join(F.broadcast(marked), F.floor(place("id") / BITMAP_BITS) == F.col("number")).where(is_set).select(*texts.columns)
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """(node, shingles, outline) of the ``wanted`` nodes, each from the document named beside it."""
 
@@ -138,7 +161,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("node", "text")
+    found = perhaps_wanted(texts, wanted).join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("node", "text")
     return found.mapInArrow(sets, "node long, shingles array<long>, outline array<long>").dropDuplicates(["node"])
 
 
@@ -164,75 +187,81 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _similar(percent: int) -> Column:
-    common = F.size(F.array_intersect("shingles", "other_shingles"))
-    return common * 100 >= (F.size("shingles") + F.size("other_shingles") - common) * percent
+def _similar(percent: int, shingles: str, others: str) -> Column:
+    common = F.size(F.array_intersect(shingles, others))
+    return common * 100 >= (F.size(shingles) + F.size(others) - common) * percent
 
 
-def _outlines_allow(percent: int) -> Column:
-    """False only for sets that differ in too many shingles to be similar."""
+def _may_be_similar(percent: int) -> Column:
+    """False only for sets that differ too much in size, or in the shingles that their outlines tell apart."""
+    sizes = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
     words = [F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other_outline")[i])) for i in range(OUTLINE_WORDS)]
-    return sum(words[1:], words[0]) * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent)
+    return sizes & (sum(words[1:], words[0]) * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent))
 
 
-def open_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` of bands that still hold several clusters, with the cluster of each and its size."""
-    sizes = labels.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    placed = members.join(labels.join(sizes, "cluster"), "node")
-    mixed = placed.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high")
-    return stored(placed.join(mixed, "band", "left_semi"), "band-members")
+def shared_bands(nodes: DataFrame) -> DataFrame:
+    """(band, node, n) of the bands with n > 1 members; of bands with the same members only one."""
+    # Dealt by band once, for the sizes and for the members.
+    members = nodes.select("node", F.explode("bands").alias("band")).where("band is not null").repartition("band")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+    distinct = sizes.where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n")
+    return members.join(distinct, "band")
 
 
-def distinct_bands(members: DataFrame) -> DataFrame:
-    """(band, n) of the bands with several members; of bands with the same members only one."""
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-    return sizes.where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n")
+def band_homes(placed: DataFrame) -> DataFrame:
+    """Per band of several clusters the one with most of its members, its ``home``, and how many are ``outside``."""
+    shares = placed.groupBy("band", "cluster").agg(F.count("*").alias("members"))
+    largest = shares.groupBy("band").agg(F.max(F.struct("members", "cluster")).alias("home"), F.sum("members").alias("members"))
+    return largest.select("band", F.col("home.cluster").alias("home"), (F.col("members") - F.col("home.members")).alias("outside")).where("outside > 0")
 
 
 def clusters(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, cluster) of all ``members`` (band, node, n_shingles, company), joined where similar pairs within bands connect them.
+    """(node, cluster) of all ``members`` (band, n, node, n_shingles, outline, company), joined where similar pairs within bands connect them.
 
     In the first round the members of a band are compared with one of them,
     the pivot.  ``company`` is how many members a node meets over all its
     bands: the original of many edited copies meets most of them, so the best
-    placed member is the first pivot.  Bands that still hold several clusters
-    get further pivots, sixteen times as many each round, from the smallest
-    clusters first, until every two members of a band belong to one cluster or
-    have been compared.
+    placed member is the first pivot.  From then on only members outside their
+    band's largest cluster are pivots: two members that are not both in it
+    meet once all of these had their turn.  Up to 16 have it in the second
+    round, and sixteen times as many in each further one, since links found on
+    the way leave fewer outside.
     """
     labels = stored(members.select("node").distinct().withColumn("cluster", F.col("node")), "clusters")
-    placed, pivots_per_band, rank = open_bands(members, labels), 1, F.struct("company")
-    while not placed.isEmpty():
-        compared = [c for c in ("node", "cluster", "n_shingles", "outline") if c in placed.columns]
-        pivots = (
-            placed.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(pivots_per_band)))
-            .agg(F.max(F.struct(rank.alias("rank"), *compared)).alias("pivot"))
-            .select("band", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in compared])
-        )
-        alike = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
-        if "outline" in compared:
-            alike = alike & _outlines_allow(percent)
+    compared, most = ["node", "cluster", "n_shingles", "outline"], 1
+    while True:
+        placed = members.join(labels, "node")
+        if most == 1:
+            pivots = placed.groupBy("band").agg(F.max(F.struct("company", *compared)).alias("pivot")).select("band", "pivot.*")
+        else:
+            placed = stored(placed, "band-members")
+            homes = stored(band_homes(placed), "band-homes")
+            if homes.isEmpty():
+                return labels
+            turn = F.pmod(F.xxhash64("node", "band"), "outside") < most
+            pivots = placed.join(homes, "band").where((F.col("cluster") != F.col("home")) & turn)
         pairs = (
-            placed.join(pivots, "band")
-            .where((F.col("cluster") != F.col("other_cluster")) & alike)
+            placed.join(pivots.select("band", *[F.col(c).alias(f"other_{c}") for c in compared]), "band")
+            .where((F.col("cluster") != F.col("other_cluster")) & _may_be_similar(percent))
             .select("node", "cluster", "other_node", "other_cluster")
             .distinct()
         )
         # Once few pairs are left, their size on disk lets Spark leave the sets where they are.
         pairs = stored(pairs, "pairs")
-        others = sets.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
-        links = pairs.join(sets.select("node", "shingles"), "node").join(others, "other_node").where(_similar(percent))
-        moved = connected(links.select(F.col("cluster").alias("a"), F.col("other_cluster").alias("b")))
+        # Both joins read the sets in the same form, so that these are dealt by node only once.
+        found = pairs.join(sets.alias("one"), F.col("one.node") == pairs["node"]).join(sets.alias("two"), F.col("two.node") == pairs["other_node"])
+        links = found.where(_similar(percent, "one.shingles", "two.shingles"))
+        moved = connected(links.select(pairs["cluster"].alias("a"), pairs["other_cluster"].alias("b")))
         moved = moved.select(F.col("node").alias("cluster"), F.col("cluster").alias("root"))
         labels = stored(
             labels.join(moved, "cluster", "left").select("node", F.coalesce("root", "cluster").alias("cluster")), "clusters"
         )
-        # A pivot has met every open member of its band.
-        met = pivots.select("band", F.col("other_node").alias("node"))
-        members = placed.select("band", "node", "n_shingles").join(met, ["band", "node"], "left_anti")
-        placed = open_bands(members.join(sets.select("node", "outline"), "node"), labels)
-        pivots_per_band, rank = pivots_per_band * 16, F.struct(-F.col("cluster_size"), F.xxhash64("node", "band"))
-    return labels
+        # Bands whose pivots were all members, or all outside the largest cluster, are decided.
+        if most == 1:
+            members = members.where("n > 2")
+        else:
+            members = placed.drop("cluster").join(homes.where(F.col("outside") > most), "band", "left_semi")
+        most *= 16
 
 
 def near_duplicates(
@@ -256,16 +285,14 @@ def near_duplicates(
     comparisons in proportion to its square, though most need only the outlines.
     """
     sketched = stored(sketch_documents(docs, shingle_words, bands, rows), "sketches")
-    nodes = (
-        sketched.where("n_shingles > 0")
-        .groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
-    )
-    in_bands = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    met = stored(in_bands.join(distinct_bands(in_bands), "band"), "bands")
-    members = met.drop("n").join(met.groupBy("node").agg(F.sum("n").alias("company")), "node")
-    wanted = stored(nodes.select("node", "doc_id").join(members.select("node"), "node", "left_semi"), "compared-nodes")
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.any_value("bands").alias("bands"))
+    met = stored(shared_bands(nodes), "bands")
+    company = met.groupBy("node").agg(F.sum("n").alias("company"))
+    first = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = stored(first.join(company, "node"), "compared-nodes")
     sets = stored(full_sets(docs, wanted, shingle_words), "shingle-sets")
+    described = wanted.select("node", "company").join(sets.select("node", F.size("shingles").alias("n_shingles"), "outline"), "node")
+    members = stored(met.join(described, "node"), "members")
     found = clusters(members, sets, similarity_percent)
 
     named = found.join(wanted, "node")

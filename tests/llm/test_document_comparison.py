@@ -198,3 +198,16 @@ def test_stages_keep_columns_of_any_name(spark, tmp_path):
         kept = [tuple(r) for r in docs.collect()]
         assert set(kept) <= given and len(set(kept)) == len(kept), name
     assert {r[0] for r in kept} == {0, 2, 4, None}
+
+
+def test_texts_that_nobody_asks_for_are_left_out_early(spark):
+    texts = spark.range(20_000).selectExpr("nullif(id, 7) AS id", "'some text' AS text")
+    wanted = spark.range(0, 20_000, 50).selectExpr("id AS doc_id").unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS doc_id"))
+    found = [row.id for row in near_dedup.perhaps_wanted(texts, wanted).collect()]
+    assert {*range(0, 20_000, 50), None} <= set(found) and len(found) == len(set(found)) < 3000
+
+
+def test_members_outside_their_bands_largest_cluster(spark):
+    members = [(1, 10), (1, 10), (1, 10), (1, 20), (1, 30), (2, 20), (2, 20)]
+    homes = near_dedup.band_homes(spark.createDataFrame(members, "band long, cluster long"))
+    assert [tuple(row) for row in homes.collect()] == [(1, 10, 2)]
