@@ -229,3 +229,16 @@ def test_lookup_broadcasts_only_within_the_size_threshold(spark):
         spark.conf.set(setting, before)
     assert "BroadcastHashJoin" in plans["10MB"]
     assert "BroadcastHashJoin" not in plans["1"] and "SortMergeJoin" in plans["1"]
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_wide_lookup_shuffles_one_digest(spark, null_safe):
+    names = ["a", "b", "c", "d", "e"]
+    values = [("x", "", None, "1", "y"), ("x", None, "", "1", "y"), ("x1", "", "", "", "y"), ("x", "1", "", "", "y")]
+    dim = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "k int, a string, b string, c string, d string, e string")
+    rows = spark.createDataFrame([*values, ("x", "", "", "1", "y")], "a string, b string, c string, d string, e string")
+    found = lookup_key(rows, dim, names, "k", null_safe=null_safe)
+    want = {v: i if null_safe or None not in v else None for i, v in enumerate(values)} | {("x", "", "", "1", "y"): None}
+    assert {tuple(r[c] for c in names): r.k for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "__digest" in plan and "<=>" not in plan
