@@ -33,7 +33,8 @@ def accident_mart(tables: dict[str, DataFrame]) -> DataFrame:
     representative; the measures count the whole accident.
     """
     dimensions, rows = star_dimensions(tables), tables[FACT]
-    for name, columns in ATTRIBUTES.items():
+    # The widest attributes come last, so that no later join shuffles them again.
+    for name, columns in sorted(ATTRIBUTES.items(), key=lambda item: len(item[1])):
         rows = attach_dimension(rows, dimensions[name], columns)
     return rows.select(*MART_COLUMNS)
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from estrela.operators.keys import assign_surrogate_key, lookup_key
 from estrela.plans.feeds import DETAIL_COLUMNS, OCCURRENCE_COLUMNS
+from estrela.plans.mart import ATTRIBUTES, accident_mart
 from estrela.plans.warehouse import (
+    FACT,
+    FACT_COLUMNS,
     LookupDimensions,
     dim_calendario,
     dim_clima,
@@ -242,3 +245,12 @@ def test_wide_lookup_shuffles_one_digest(spark, null_safe):
     assert {tuple(r[c] for c in names): r.k for r in found.collect()} == want
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "__digest" in plan and "<=>" not in plan
+
+
+def test_mart_joins_its_widest_attributes_last(spark):
+    keys = {"dim_calendario": "id_calendario", "dim_localizacao": "id_localizacao", "dim_clima": "id_clima", "dim_envolvidos": "id_envolvido", "dim_veiculos": "id_veiculo"}
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in [key, *ATTRIBUTES[name]])) for name, key in keys.items()}
+    tables[FACT] = spark.createDataFrame([], ", ".join(f"{c} string" for c in FACT_COLUMNS))
+    plan = accident_mart(tables)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 5 and "id_localizacao" in joins[0]
