@@ -21,6 +21,7 @@ from estrela.plans.warehouse import (
     dim_localizacao,
     dim_veiculos,
     fact_acidentes,
+    representative_details,
 )
 
 PUB = dt.datetime(2024, 7, 1, 3, 0)
@@ -115,6 +116,30 @@ def test_fact_keys_and_measures(mini):
     assert fact[1]["hora_acidente"] == "12:30:00"
 
 
+def test_representative_is_the_first_by_person_then_vehicle(spark):
+    # Made-up ids: missing ones come last, and the pair keeps its order at both ends of the 32-bit range.
+    low, high = str(-(2**31)), str(2**31 - 1)
+    pairs = {
+        1: ([("NA", "1"), ("5", "NA"), ("5", high), ("6", low)], (5, 2**31 - 1)),
+        2: ([("NA", "NA"), ("NA", low)], (None, -(2**31))),
+        3: ([(high, high), (high, "NA")], (2**31 - 1, 2**31 - 1)),
+        4: ([(low, "3"), (low, "-3"), ("-1", low)], (-(2**31), -3)),
+        5: ([("NA", "NA")], (None, None)),
+    }
+    rows = [{"id": str(i), "pesid": p, "id_veiculo": v} for i, (given, _) in pairs.items() for p, v in given]
+    rows.append({"id": "1", "pesid": "9", "id_veiculo": "9", "publicado_em": LATER})
+    best = representative_details(_feed(spark, DETAIL_COLUMNS, rows)).collect()
+    want = {i: first for i, (_, first) in pairs.items()} | {1: (9, 9)}
+    assert {r["id_acidente"]: (r["id_envolvido"], r["id_veiculo"]) for r in best} == want
+
+
+def test_representative_never_sorts_the_whole_feed(mini):
+    _, details = mini
+    plan = representative_details(details)._jdf.queryExecution().executedPlan().toString()
+    before_first_shuffle = plan.rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
 def test_strict_lookup_only_adds_nulls(mini):
     occurrences, details = mini
     safe, strict = _fact(occurrences, details), _fact(occurrences, details, null_safe=False)
