@@ -15,6 +15,7 @@ from estrela.plans.warehouse import (
     FACT,
     FACT_COLUMNS,
     LookupDimensions,
+    calendar_dates,
     dim_calendario,
     dim_clima,
     dim_envolvidos,
@@ -140,6 +141,12 @@ def test_representative_never_sorts_the_whole_feed(mini):
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
 
 
+def test_calendar_compares_few_texts(mini):
+    _, details = mini
+    plan = calendar_dates(details)._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_strict_lookup_only_adds_nulls(mini):
     occurrences, details = mini
     safe, strict = _fact(occurrences, details), _fact(occurrences, details, null_safe=False)
