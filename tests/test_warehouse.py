@@ -9,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from estrela.operators.keys import assign_surrogate_key, lookup_key
-from estrela.plans.feeds import DETAIL_COLUMNS, OCCURRENCE_COLUMNS
+from estrela.plans.feeds import DETAIL_COLUMNS, LOCATION_COLUMNS, OCCURRENCE_COLUMNS
 from estrela.plans.mart import ATTRIBUTES, accident_mart
 from estrela.plans.warehouse import (
+    ACCIDENT_DETAILS,
     FACT,
     FACT_COLUMNS,
     LookupDimensions,
+    accident_details,
     calendar_dates,
     dim_calendario,
     dim_clima,
@@ -23,7 +25,10 @@ from estrela.plans.warehouse import (
     dim_veiculos,
     fact_acidentes,
     representative_details,
+    silver_path,
+    write_fact_with_lookups,
 )
+from estrela.sources.tables import open_table
 
 PUB = dt.datetime(2024, 7, 1, 3, 0)
 LATER = dt.datetime(2024, 9, 1, 3, 0)
@@ -147,6 +152,29 @@ def test_calendar_compares_few_texts(mini):
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+def test_merged_details_hold_every_lookup_attribute(mini):
+    _, details = mini
+    merged = accident_details(details)
+    for build in (dim_localizacao, dim_clima, dim_calendario):
+        assert sorted(map(repr, build(merged).collect())) == sorted(map(repr, build(details).collect()))
+
+
+def test_build_reads_the_merged_details(spark, mini, tmp_path):
+    occurrences, details = mini
+    tables = write_fact_with_lookups(spark, occurrences, details, str(tmp_path))
+    stored = open_table(spark, silver_path(spark, ACCIDENT_DETAILS, str(tmp_path)))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, accident_details(details).collect()))
+    assert {r["id_acidente"]: tuple(r) for r in tables[FACT].collect()} == {k: tuple(v) for k, v in _fact(occurrences, details).items()}
+
+
+def test_wide_lookup_works_out_each_digest_once(mini):
+    _, details = mini
+    rows = details.select(*LOCATION_COLUMNS)
+    dim = rows.distinct().withColumn("k", F.lit(1))
+    plan = lookup_key(rows, dim, LOCATION_COLUMNS, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 2  # one for the rows, one for the dimension
+
+
 def test_strict_lookup_only_adds_nulls(mini):
     occurrences, details = mini
     safe, strict = _fact(occurrences, details), _fact(occurrences, details, null_safe=False)
