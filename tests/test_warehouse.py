@@ -25,6 +25,7 @@ from estrela.plans.warehouse import (
     dim_veiculos,
     fact_acidentes,
     representative_details,
+    representatives,
     silver_path,
     write_fact_with_lookups,
 )
@@ -159,6 +160,14 @@ def test_merged_details_hold_every_lookup_attribute(mini):
         assert sorted(map(repr, build(merged).collect())) == sorted(map(repr, build(details).collect()))
 
 
+def test_locations_are_parsed_once_per_build(spark, mini, tmp_path):
+    _, details = mini
+    accident_details(details).write.parquet(str(tmp_path / "merged"))
+    merged = spark.read.parquet(str(tmp_path / "merged"))
+    for build in (dim_localizacao, representatives):
+        assert "replace(" not in build(merged)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_build_reads_the_merged_details(spark, mini, tmp_path):
     occurrences, details = mini
     tables = write_fact_with_lookups(spark, occurrences, details, str(tmp_path))
